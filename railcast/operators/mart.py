@@ -438,14 +438,14 @@ def train_offer(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO)
     return sold.join(comp, ["train_departure_date_short", "train_number"], "full_outer")
 
 
-def offer_by_class(offer: DataFrame, spark) -> DataFrame:
-    classes = spark.createDataFrame([(c,) for c in CLASSES], "class string")
-    return offer.crossJoin(F.broadcast(classes))
+def offer_by_class(offer: DataFrame) -> DataFrame:
+    """One offer row per class (every train offers both classes)."""
+    return offer.withColumn("class", F.explode(F.array(*[F.lit(c) for c in CLASSES])))
 
 
 def train_offer_by_class(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
     return (
-        offer_by_class(train_offer(tables, date_from, date_to), tables.spark)
+        offer_by_class(train_offer(tables, date_from, date_to))
         .select("train_departure_date_short", "train_number", "train_time", "od", "class", "composition")
         .distinct()
     )
@@ -551,7 +551,7 @@ def latest_quota(snapshots: DataFrame, date_from=None, date_to=None) -> DataFram
 
 def _offer_rows(tables: RailTables, date_from, date_to) -> DataFrame:
     """Offer x class with route, OD counts, revenue and quota: the mart's OD grain."""
-    offer = with_route(offer_by_class(train_offer(tables, date_from, date_to), tables.spark), tables.corridor_ods)
+    offer = with_route(offer_by_class(train_offer(tables, date_from, date_to)), tables.corridor_ods)
     metrics = od_ticket_metrics(tables, date_from, date_to)
     rows = offer.join(metrics, list(GROUP_KEYS), "left")
     quota = latest_quota(tables.occupancy_snapshots, date_from, date_to)

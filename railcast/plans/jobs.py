@@ -7,9 +7,11 @@ operators; the operators hold the logic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railcast.functions import calendar
 from railcast.functions import tickets as ticket_fns
-from railcast.operators import demand, mart
+from railcast.operators import demand, evaluation, features, mart, series
 from railcast.sources.tables import RailTables
 
 
@@ -142,3 +144,157 @@ def column_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, path: str) -> DataFrame:
     return demand.correlation_matrix(demand.with_ratios(daily_demand(spark, path)))
+
+
+# --- series windows and calendar -----------------------------------------------
+
+def calendar_parts(spark: SparkSession, path: str) -> DataFrame:
+    return series.calendar_parts(daily_demand(spark, path)).select(
+        "corridor_name", series.DATE, "weekday", "day_name", "month", "year", "day_of_year", "capped_day_of_year"
+    )
+
+
+def hijri_day_tags(spark: SparkSession, path: str) -> DataFrame:
+    return calendar.hijri_day_tags(_tables(spark, path).service_calendar, spark)
+
+
+def demand_lags(spark: SparkSession, path: str) -> DataFrame:
+    return series.with_lags(daily_demand(spark, path)).select(
+        "corridor_name", series.DATE, "passengers", "lag_7", "lag_14", "lag_354", "lag_364"
+    )
+
+
+def rolling_mean_6(spark: SparkSession, path: str) -> DataFrame:
+    return daily_demand(spark, path).select("corridor_name", series.DATE, series.rolling_mean().alias("rolling6"))
+
+
+def first_difference(spark: SparkSession, path: str) -> DataFrame:
+    return series.first_difference(daily_demand(spark, path)).select("corridor_name", series.DATE, "diff")
+
+
+def chronological_split(spark: SparkSession, path: str) -> DataFrame:
+    return series.with_split(daily_demand(spark, path)).select("corridor_name", series.DATE, "split")
+
+
+def time_index(spark: SparkSession, path: str) -> DataFrame:
+    return series.with_time_index(daily_demand(spark, path)).select(
+        "corridor_name", series.DATE, "year_index", "day_index", "week_index"
+    )
+
+
+def standardized_measures(spark: SparkSession, path: str) -> DataFrame:
+    daily = demand.with_ratios(daily_demand(spark, path))
+    return daily.select(
+        "corridor_name", series.DATE,
+        series.standardized("yield").alias("yield_z"),
+        series.standardized("number_of_services").alias("services_z"),
+    )
+
+
+def price_adjusted_demand(spark: SparkSession, path: str) -> DataFrame:
+    daily = demand.with_ratios(daily_demand(spark, path))
+    adjusted = series.price_adjust(F.col("passengers"), F.col("price_ratio"))
+    return daily.select(
+        "corridor_name", series.DATE, adjusted.alias("adjusted"),
+        series.price_restore(adjusted, F.col("price_ratio")).alias("restored"),
+    )
+
+
+def fourier_terms(spark: SparkSession, path: str) -> DataFrame:
+    out = series.with_fourier(daily_demand(spark, path))
+    return out.select(
+        "corridor_name", series.DATE, "trend", *[f"{f}_{k}" for k in range(1, 6) for f in ("sin", "cos")]
+    )
+
+
+def sequence_windows(spark: SparkSession, path: str) -> DataFrame:
+    return series.sequence_windows(daily_demand(spark, path))
+
+
+# --- features ------------------------------------------------------------------
+
+def day_category_dummies(spark: SparkSession, path: str) -> DataFrame:
+    return features.day_category_dummies(daily_demand(spark, path))
+
+
+def service_weighted_dummies(spark: SparkSession, path: str) -> DataFrame:
+    return features.service_weighted_dummies(daily_demand(spark, path))
+
+
+def fold_unseen_categories(spark: SparkSession, path: str) -> DataFrame:
+    return features.fold_unseen_categories(daily_demand(spark, path))
+
+
+def training_rows(spark: SparkSession, path: str) -> DataFrame:
+    return features.training_rows(daily_demand(spark, path))
+
+
+def linear_feature_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return features.linear_feature_matrix(daily_demand(spark, path), spark)
+
+
+def arimax_exogenous_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.arimax_exogenous_features(daily_demand(spark, path))
+
+
+def tree_feature_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return features.tree_feature_matrix(daily_demand(spark, path), spark)
+
+
+def align_feature_columns(spark: SparkSession, path: str) -> DataFrame:
+    matrix = features.tree_feature_matrix(daily_demand(spark, path), spark)
+    return features.align_features(matrix, features.TREE_FEATURES, keep=("corridor_name", series.DATE))
+
+
+def sequence_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.sequence_features(daily_demand(spark, path), spark)
+
+
+# --- forecast tables and metrics ---------------------------------------------------
+
+def _naive(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.naive_forecast(daily_demand(spark, path))
+
+
+def forecast_table(spark: SparkSession, path: str) -> DataFrame:
+    daily = daily_demand(spark, path)
+    return evaluation.forecast_table(daily, evaluation.naive_forecast(daily))
+
+
+def residual_table(spark: SparkSession, path: str) -> DataFrame:
+    daily = daily_demand(spark, path)
+    return evaluation.residual_table(daily, evaluation.naive_forecast(daily))
+
+
+def forecast_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.forecast_metrics(evaluation.scored_naive(daily_demand(spark, path)))
+
+
+def overfit_report(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.overfit_report(evaluation.scored_naive(daily_demand(spark, path)))
+
+
+def r2_at_prices(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.r2_at_prices(daily_demand(spark, path))
+
+
+def hierarchy_metrics(spark: SparkSession, path: str) -> DataFrame:
+    full = _daily_full(spark, path)
+    segs = full.select(
+        "corridor_name", series.DATE,
+        (F.col("passengers") - F.coalesce("non_residents", F.lit(0))).alias("residents"),
+        F.coalesce("non_residents", F.lit(0)).alias("non_residents"),
+    )
+    return evaluation.hierarchy_metrics(segs)
+
+
+def top_residuals(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.top_residuals(residual_table(spark, path))
+
+
+def horizon_rows(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.horizon_rows(_naive(spark, path))
+
+
+def missing_models(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.missing_models(forecast_table(spark, path))

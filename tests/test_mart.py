@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from railcast.functions import tickets as ticket_fns
-from railcast.operators import demand, mart
+from railcast.functions import calendar
+from railcast.operators import demand, evaluation, mart, series
 from railcast.plans import jobs
 from tests.compare import assert_same_rows, sql_rows
 
@@ -45,3 +46,32 @@ def test_matches_reference_sql(spark, duck, sf_dir, job, sql):
 
 def test_mart_has_79_columns(spark, sf_dir):
     assert len(jobs.metrics_class_mart(spark, sf_dir).columns) == 79
+
+
+SERIES_CASES = [
+    (jobs.demand_lags, series.DEMAND_LAGS_SQL),
+    (jobs.rolling_mean_6, series.ROLLING_MEAN_6_SQL),
+    (jobs.first_difference, series.FIRST_DIFFERENCE_SQL),
+    (jobs.chronological_split, series.CHRONOLOGICAL_SPLIT_SQL),
+    (jobs.time_index, series.TIME_INDEX_SQL),
+    (jobs.standardized_measures, series.STANDARDIZED_MEASURES_SQL),
+    (jobs.price_adjusted_demand, series.PRICE_ADJUSTED_DEMAND_SQL),
+    (jobs.calendar_parts, series.CALENDAR_PARTS_SQL),
+    (jobs.fourier_terms, series.FOURIER_TERMS_SQL),
+    (jobs.training_rows, series.TRAINING_ROWS_SQL),
+    (jobs.hijri_day_tags, calendar.HIJRI_DAY_TAGS_SQL),
+    (jobs.forecast_metrics, evaluation.FORECAST_METRICS_SQL),
+    (jobs.overfit_report, evaluation.OVERFIT_REPORT_SQL),
+    (jobs.forecast_table, evaluation.FORECAST_TABLE_SQL),
+    (jobs.residual_table, evaluation.RESIDUAL_TABLE_SQL),
+    (jobs.top_residuals, evaluation.TOP_RESIDUALS_SQL),
+    (jobs.horizon_rows, evaluation.HORIZON_ROWS_SQL),
+    (jobs.missing_models, evaluation.MISSING_MODELS_SQL),
+    (jobs.r2_at_prices, evaluation.R2_AT_PRICES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SERIES_CASES, ids=[c[0].__name__ for c in SERIES_CASES])
+def test_series_match_reference_sql(spark, duck, sf_dir, job, sql):
+    df = job(spark, sf_dir)
+    assert_same_rows(df, sql_rows(duck, sql, df.columns))
