@@ -191,15 +191,22 @@ def extract_report_rows(cells: DataFrame, detected: DataFrame | None = None) ->
 
 
 def report_rows(cells: DataFrame, kind: ReportKind, detected: DataFrame | None = None) -> DataFrame:
-    """Wide text rows of one report kind: one column per stored name, taken by header position."""
+    """Wide text rows of one report kind: one column per stored name, taken by header position.
+
+    The data cells under the kept header positions are gathered into one
+    array per row first, so each stored column is a plain array lookup and
+    the plan stays small for the optimizer however many columns a report has.
+    """
     detected = detected if detected is not None else detect_report_sheets(cells)
     heads = _header_positions(cells, detected.filter(F.col("kind") == kind.name))
     data = cells.join(heads, ["file", "sheet"]).filter(F.col("row_no") > F.col("header_row"))
-    cols = [
-        F.try_element_at("cells", F.try_element_at("_header", F.lit(i + 1))["idx"]).alias(name)
-        for i, name in enumerate(kind.columns)
-    ]
-    return data.select("file", "sheet", "row_no", *cols)
+    values = data.select(
+        "file", "sheet", "row_no", F.transform("_header", lambda h: F.try_element_at("cells", h["idx"])).alias("_v")
+    )
+    return values.select(
+        "file", "sheet", "row_no",
+        *[F.try_element_at("_v", F.lit(i + 1)).alias(name) for i, name in enumerate(kind.columns)],
+    )
 
 
 def blank_to_null(col: Column) -> Column:
