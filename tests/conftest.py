@@ -31,6 +31,8 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="railcast-test-")
     session = build_session(
         "local[8]",

@@ -6,8 +6,8 @@ import pytest
 
 from railcast.functions import tickets as ticket_fns
 from railcast.functions import calendar
-from railcast.operators import demand, evaluation, mart, series
-from railcast.plans import jobs
+from railcast.operators import demand, diagnostics, evaluation, mart, series
+from railcast.plans import jobs, model_jobs
 from tests.compare import assert_same_rows, sql_rows
 
 CASES = [
@@ -75,3 +75,17 @@ SERIES_CASES = [
 def test_series_match_reference_sql(spark, duck, sf_dir, job, sql):
     df = job(spark, sf_dir)
     assert_same_rows(df, sql_rows(duck, sql, df.columns))
+
+
+DIAGNOSTIC_CASES = [
+    (model_jobs.autocorrelation, diagnostics.AUTOCORRELATION_SQL),
+    (model_jobs.periodogram, diagnostics.PERIODOGRAM_SQL),
+    (model_jobs.residual_diagnostics, diagnostics.RESIDUAL_DIAGNOSTICS_SQL),
+    (model_jobs.price_elasticity, diagnostics.PRICE_ELASTICITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", DIAGNOSTIC_CASES, ids=[c[0].__name__ for c in DIAGNOSTIC_CASES])
+def test_diagnostics_match_reference_sql(spark, duck, sf_dir, job, sql):
+    df = job(spark, sf_dir)
+    assert_same_rows(df, sql_rows(duck, sql, df.columns), rel=1e-5)
