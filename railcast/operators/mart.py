@@ -134,6 +134,19 @@ def _false_if_null(cond: Column) -> Column:
 # --------------------------------------------------------------------------
 
 
+def boarding_window(tickets: DataFrame, date_from, date_to) -> DataFrame:
+    """Tickets boarding from ``date_from`` to the day after ``date_to``.
+
+    A ticket boards on its train's date or the day after, so this bound on
+    the stored column is exact for train dates in the range, and it reaches
+    the Parquet scan (row-group skipping, partition pruning on day-partitioned
+    tables) where a bound on the derived train date could not.
+    """
+    start = F.lit(date_from).cast("date").cast("timestamp_ntz")
+    stop = F.date_add(F.lit(date_to).cast("date"), 2).cast("timestamp_ntz")
+    return tickets.filter((F.col("departure_date") >= start) & (F.col("departure_date") < stop))
+
+
 def travelled_ticket_rows(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
     """One travelled row per ticket with fare level, promo flag, standard price and discount.
 
@@ -144,7 +157,7 @@ def travelled_ticket_rows(tables: RailTables, date_from=DEFAULT_FROM, date_to=DE
     collapse, so the whole step is one shuffle on ``ticket_number``; the
     window keeps one row per ticket with a partial top-1 before the shuffle.
     """
-    tickets = tables.tickets.select(*TICKET_ORDER_COLUMNS, "ticket_number")
+    tickets = boarding_window(tables.tickets, date_from, date_to).select(*TICKET_ORDER_COLUMNS, "ticket_number")
     dated = with_service_dates(tickets, tables.timetable).filter(
         F.col("train_departure_date_short").between(_date(date_from), _date(date_to))
         & ~F.col("compensation_type").eqNullSafe(F.lit("Canceled Train"))
@@ -248,13 +261,28 @@ def payment_summary(tables: RailTables, date_from=None, date_to=None) -> DataFra
 
 
 def ticket_legs(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
-    """Travelled tickets joined to their payment legs (a two-residency ticket gives two rows)."""
+    """Travelled tickets joined to their payment legs (a two-residency ticket gives two rows).
+
+    Payment legs are gathered per ticket leg into a short array (one entry
+    per residency, so bounded by a ticket's own operations) and exploded
+    after the join; ``_first_leg`` marks one row per ticket so per-ticket
+    measures can be summed in the same pass as per-leg ones.
+    """
     tickets = travelled_ticket_rows(tables, date_from, date_to).withColumn(
         "od_departure_date_short", F.to_date("departure_date")
     )
-    legs = payment_summary(tables, date_from, date_to)
-    return tickets.join(
-        legs, ["ticket_number", "od_departure_date_short", "train_number", "od", "class"], "left_outer"
+    leg_keys = ["ticket_number", "od_departure_date_short", "train_number", "od", "class"]
+    legs = payment_summary(tables, date_from, date_to).groupBy(*leg_keys).agg(
+        F.collect_list(F.struct("residency", "operation_date_time", "amount_compensated")).alias("_legs")
+    )
+    joined = tickets.join(legs, leg_keys, "left_outer")
+    exploded = joined.select("*", F.posexplode_outer("_legs").alias("_leg_idx", "_leg"))
+    return exploded.select(
+        *[c for c in joined.columns if c != "_legs"],
+        F.col("_leg.residency").alias("residency"),
+        F.col("_leg.operation_date_time").alias("operation_date_time"),
+        F.col("_leg.amount_compensated").alias("amount_compensated"),
+        (F.col("_leg_idx").isNull() | (F.col("_leg_idx") == 0)).alias("_first_leg"),
     )
 
 
@@ -312,13 +340,14 @@ def lead_time_buckets(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAUL
     ).agg(F.count(F.lit(1)).alias("tickets"))
 
 
-def _fare_level_aggs() -> list[Column]:
+def _fare_level_aggs(only: Column | None = None) -> list[Column]:
+    only = F.lit(True) if only is None else only
     out = []
     promo = F.col("promo_price") == "Y"
     for level in PRICE_LEVELS:
         is_level = F.col("price_level") == level
-        out.append(_count_if(is_level & ~promo).alias(f"{level.lower()}_tickets"))
-        out.append(_count_if(is_level & promo).alias(f"{level.lower()}_tickets_promo"))
+        out.append(_count_if(is_level & ~promo & only).alias(f"{level.lower()}_tickets"))
+        out.append(_count_if(is_level & promo & only).alias(f"{level.lower()}_tickets_promo"))
     return out
 
 
@@ -330,15 +359,16 @@ def _paid() -> Column:
     return F.col("base_price") + F.col("management_fee") + F.col("payment_fee")
 
 
-def _revenue_aggs() -> list[Column]:
+def _revenue_aggs(only: Column | None = None) -> list[Column]:
+    only = F.lit(True) if only is None else only
     out = [
-        F.sum("base_price").cast("decimal(28,2)").alias("base_price"),
-        F.sum(F.col("management_fee") + F.col("payment_fee")).cast("decimal(28,2)").alias("fees"),
-        F.sum("penalty_tariff").cast("decimal(28,2)").alias("penalties"),
+        _sum_if(only, F.col("base_price")).cast("decimal(28,2)").alias("base_price"),
+        _sum_if(only, F.col("management_fee") + F.col("payment_fee")).cast("decimal(28,2)").alias("fees"),
+        _sum_if(only, F.col("penalty_tariff")).cast("decimal(28,2)").alias("penalties"),
     ]
     for level in PRICE_LEVELS:
-        out.append(_sum_if(F.col("price_level") == level, _paid()).cast("decimal(28,2)").alias(f"{level.lower()}_revenue"))
-    out.append(_sum_if(_no_level(), _paid()).cast("decimal(28,2)").alias("no_level_revenue"))
+        out.append(_sum_if((F.col("price_level") == level) & only, _paid()).cast("decimal(28,2)").alias(f"{level.lower()}_revenue"))
+    out.append(_sum_if(_no_level() & only, _paid()).cast("decimal(28,2)").alias("no_level_revenue"))
     return out
 
 
@@ -351,20 +381,22 @@ def _standard_value() -> Column:
     )
 
 
-def _standard_aggs() -> list[Column]:
+def _standard_aggs(only: Column | None = None) -> list[Column]:
+    only = F.lit(True) if only is None else only
     v = _standard_value()
     out = []
     for level in PRICE_LEVELS:
-        out.append(_sum_if(F.col("price_level") == level, v).cast("decimal(38,4)").alias(f"{level.lower()}_standard_price"))
-    out.append(_sum_if(_no_level(), F.coalesce(v, _paid())).cast("decimal(38,4)").alias("no_level_standard_price"))
+        out.append(_sum_if((F.col("price_level") == level) & only, v).cast("decimal(38,4)").alias(f"{level.lower()}_standard_price"))
+    out.append(_sum_if(_no_level() & only, F.coalesce(v, _paid())).cast("decimal(38,4)").alias("no_level_standard_price"))
     return out
 
 
-def _segment_aggs() -> list[Column]:
+def _segment_aggs(only: Column | None = None) -> list[Column]:
+    only = F.lit(True) if only is None else only
     out = []
     for dim, mapping in SEGMENT_DIMENSIONS.items():
         for value, name in mapping.items():
-            out.append(_count_if(F.col(dim) == value).alias(name))
+            out.append(_count_if((F.col(dim) == value) & only).alias(name))
     return out
 
 
@@ -391,17 +423,21 @@ def segment_counts(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_T
 
 
 def od_ticket_metrics(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
-    """All OD-level measures of the mart in two aggregates over the same ticket shuffle."""
-    per_ticket = _od_group(travelled_ticket_rows(tables, date_from, date_to)).agg(
-        *_fare_level_aggs(), *_revenue_aggs(), *_standard_aggs(), *_segment_aggs()
-    )
+    """All OD-level measures of the mart in one aggregate over the ticket legs.
+
+    Per-leg measures (occupancy, residency, lead times, refunds) count every
+    leg; per-ticket measures (fare levels, revenue, segments) count only each
+    ticket's first leg.  One scan of each fact table, one shuffle to the OD
+    grain, with partial aggregation before it.
+    """
     legs = ticket_legs(tables, date_from, date_to).withColumn("_bucket", _lead_bucket())
-    per_leg = _od_group(legs).agg(
+    first = F.col("_first_leg")
+    return _od_group(legs).agg(
         *_occupancy_aggs(),
         F.sum("amount_compensated").alias("amount_compensated"),
         *[_count_if(F.col("_bucket") == label).alias(name) for label, name in LEAD_TIME_COLUMNS.items()],
+        *_fare_level_aggs(first), *_revenue_aggs(first), *_standard_aggs(first), *_segment_aggs(first),
     )
-    return per_leg.join(per_ticket, list(GROUP_KEYS), "full_outer")
 
 
 # --------------------------------------------------------------------------
@@ -416,7 +452,10 @@ def train_offer(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO)
     (NULL train_time and composition).  Carries each OD's own departure date.
     """
     sold = (
-        with_service_dates(tables.tickets.select("departure_date", "train_number", "od"), tables.timetable)
+        with_service_dates(
+            boarding_window(tables.tickets, date_from, date_to).select("departure_date", "train_number", "od"),
+            tables.timetable,
+        )
         .filter(F.col("train_departure_date_short").between(_date(date_from), _date(date_to)))
         .select(
             "train_departure_date_short",
