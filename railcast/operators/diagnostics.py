@@ -360,21 +360,34 @@ def seasonal_components(daily: DataFrame, col: str = "passengers", keys=KEYS) ->
     return base.groupBy(*keys).applyInPandas(fit, schema)
 
 
-def _arma_css(y: np.ndarray, p: int, q: int):
-    """ARMA(p, q) with constant by Hannan-Rissanen: long AR for innovations, then least squares."""
+def _innovations(y: np.ndarray, long_p: int) -> np.ndarray | None:
+    """Residuals of a long autoregression, the innovation estimates of Hannan-Rissanen."""
+    n = len(y)
+    if long_p < 1 or n - long_p <= long_p + 2:
+        return None
+    X = np.column_stack([np.ones(n - long_p)] + [y[long_p - j:n - j] for j in range(1, long_p + 1)])
+    _, e_hat = _ols(X, y[long_p:])
+    return np.concatenate([np.zeros(long_p), e_hat])
+
+
+def _arma_css(y: np.ndarray, p: int, q: int, start: int | None = None, innovations: np.ndarray | None = None):
+    """ARMA(p, q) with constant by Hannan-Rissanen: long-AR innovations, then least squares.
+
+    ``start`` fixes the first fitted row so that several orders are compared
+    on the same sample (BIC is only comparable on identical rows).
+    """
     n = len(y)
     m = max(p, q)
-    if q > 0:
+    if q > 0 and innovations is None:
         long_p = min(max(2 * (p + q), 10), n // 4)
-        if long_p < 1 or n - long_p <= long_p + 2:
+        innovations = _innovations(y, long_p)
+        if innovations is None:
             return None
-        X = np.column_stack([np.ones(n - long_p)] + [y[long_p - j:n - j] for j in range(1, long_p + 1)])
-        _, e_hat = _ols(X, y[long_p:])
-        e = np.concatenate([np.zeros(long_p), e_hat])
-        start = long_p + m
+        first = long_p + m
     else:
-        e = np.zeros(n)
-        start = m
+        first = m
+    e = innovations if innovations is not None else np.zeros(n)
+    start = max(first, start or 0)
     rows = n - start
     if rows <= p + q + 2:
         return None
@@ -393,6 +406,22 @@ def _arma_css(y: np.ndarray, p: int, q: int):
     return bic, beta, rows
 
 
+def select_arma_order(y: np.ndarray, max_p: int, max_q: int) -> list[tuple[int, int, float, int]]:
+    """BIC of every ARMA(p, q), all fitted on the same rows with the same innovations."""
+    n = len(y)
+    long_p = min(max(2 * (max_p + max_q), 10), n // 4)
+    innovations = _innovations(y, long_p)
+    if innovations is None:
+        return [(p, q, math.nan, 0) for p in range(max_p + 1) for q in range(max_q + 1)]
+    start = long_p + max(max_p, max_q)
+    out = []
+    for p in range(max_p + 1):
+        for q in range(max_q + 1):
+            res = _arma_css(y, p, q, start=start, innovations=innovations)
+            out.append((p, q, res[0] if res else math.nan, res[2] if res else 0))
+    return out
+
+
 def arima_order_selection(daily: DataFrame, col: str = "passengers", max_p: int = 8, max_q: int = 3, keys=KEYS) -> DataFrame:
     """BIC of every ARMA(p, q) with constant, p <= max_p, q <= max_q; the minimum is flagged per series.
 
@@ -404,12 +433,8 @@ def arima_order_selection(daily: DataFrame, col: str = "passengers", max_p: int
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf.sort_values(DATE)["x"].to_numpy(float)
-        rows = []
-        for p in range(0, max_p + 1):
-            for q in range(0, max_q + 1):
-                res = _arma_css(y, p, q)
-                rows.append({**{k: pdf[k].iloc[0] for k in keys}, "p": p, "q": q,
-                             "bic": res[0] if res else np.nan, "n_obs": res[2] if res else 0})
+        rows = [{**{k: pdf[k].iloc[0] for k in keys}, "p": p, "q": q, "bic": bic, "n_obs": n_obs}
+                for p, q, bic, n_obs in select_arma_order(y, max_p, max_q)]
         out = pd.DataFrame(rows)
         finite = out["bic"].notna()
         out["selected"] = False
