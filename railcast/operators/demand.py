@@ -323,3 +323,33 @@ SELECT corridor_name, "column", count(*) FILTER (WHERE x IS NULL) AS nulls, coun
        stddev_samp(x) AS stddev, min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50,
        quantile_cont(x, 0.75) AS q75, max(x) AS max
 FROM l GROUP BY 1, 2"""
+
+MONTHLY_NATIONALITIES_SQL = "WITH " + mart.MART_CTE_SQL + """
+SELECT r.corridor_name, CAST(date_trunc('month', t.train_departure_date_short) AS DATE) AS month,
+       t.nationality, count(*) AS tickets
+FROM travelled t
+LEFT JOIN routes r ON try_cast(substr(t.train5, 2, 1) AS INTEGER) = r.digit_corridor
+                  AND try_cast(substr(t.train5, 5, 1) AS INTEGER) % 2 = r.parity
+WHERE t.nationality IN ('SA', 'EG', 'PK', 'IN', 'YE', 'ID', 'JO', 'US', 'GB')
+GROUP BY 1, 2, 3"""
+
+_CORR_MEASURES = ("passengers", "number_of_services", "price_mix_ratio", "price_ratio")
+
+CORRELATION_MATRIX_SQL = "WITH " + DAILY_CTE_SQL + """,
+m AS (
+    SELECT d.corridor_name, CAST(d.passengers AS DOUBLE) AS passengers,
+           CAST(d.number_of_services AS DOUBLE) AS number_of_services, d.price_mix_ratio, r.price_ratio
+    FROM daily d JOIN ratios r ON r.corridor_name IS NOT DISTINCT FROM d.corridor_name
+     AND r.train_departure_date_short = d.train_departure_date_short
+),
+pairs AS (""" + "\n    UNION ALL\n".join(
+    f"""    SELECT corridor_name, '{x}' AS x, '{y}' AS y,
+           CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2
+                 AND var_pop(CASE WHEN {y} IS NOT NULL THEN {x} END) > 0
+                 AND var_pop(CASE WHEN {x} IS NOT NULL THEN {y} END) > 0
+                THEN corr({y}, {x}) END AS corr
+    FROM m GROUP BY corridor_name"""
+    for x in _CORR_MEASURES for y in _CORR_MEASURES if x != y
+) + """
+)
+SELECT * FROM pairs"""

@@ -176,3 +176,33 @@ def fact_columns(df: DataFrame, like: DataFrame) -> DataFrame:
             for f in like.schema.fields
         ]
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+# --------------------------------------------------------------------------
+
+MISSING_TIMETABLE_TRAINS_SQL = """
+SELECT lpad(t.train_number, 5, '0') AS train_number, count(*) AS ticket_rows
+FROM tickets t
+WHERE lpad(t.train_number, 5, '0') NOT IN (SELECT lpad(train_number, 5, '0') FROM timetable)
+GROUP BY 1"""
+
+FIRST_OPERATION_PER_TICKET_SQL = """
+SELECT t.ticket_number, min(p.operation_date_time) AS operation_date_time,
+       CAST(min(p.operation_date_time) AS DATE) AS operation_date
+FROM (SELECT DISTINCT ticket_number FROM tickets) t LEFT JOIN payments p ON p.ticket_number = t.ticket_number
+GROUP BY 1"""
+
+DEDUPE_OCCUPANCY_SNAPSHOTS_SQL = """
+SELECT date, od, train_number, class, data_date, ticket_reserved, quota_configuration FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, od, train_number, class, data_date
+                                 ORDER BY ticket_reserved DESC NULLS LAST, quota_configuration DESC NULLS LAST) AS rn
+    FROM occupancy_snapshots)
+WHERE rn = 1"""
+
+LOAD_DATE_RUNS_SQL = """
+SELECT min(day) AS date_from, max(day) AS date_to, CAST(count(*) AS INTEGER) AS days FROM (
+    SELECT day, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS grp
+    FROM (SELECT DISTINCT CAST(departure_date AS DATE) AS day FROM tickets WHERE departure_date IS NOT NULL))
+GROUP BY grp"""

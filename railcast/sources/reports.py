@@ -286,3 +286,79 @@ def failed_sheets(parsed: DataFrame) -> DataFrame:
         .filter(F.col("clean_rows") == 0)
         .select("file", "sheet", F.lit("no clean row").alias("reason"))
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw cell rows.
+# --------------------------------------------------------------------------
+
+def _sql_list(labels) -> str:
+    return "[" + ", ".join("'" + x.replace("'", "''") + "'" for x in labels) + "]"
+
+
+DETECTED_CTE_SQL = f"""
+matches AS (
+    SELECT file, sheet, row_no,
+           CASE WHEN list_filter(cells, lambda x: x IS NOT NULL) = {_sql_list(TICKET_LIST_LABELS)} THEN 'train_list'
+                WHEN list_filter(cells, lambda x: x IS NOT NULL) = {_sql_list(OCCUPANCY_LABELS)} THEN 'occupancy'
+                WHEN list_filter(cells, lambda x: x IS NOT NULL) = {_sql_list(PAYMENT_LABELS)} THEN 'payments' END AS kind
+    FROM report_cells WHERE sheet IS NOT NULL AND row_no BETWEEN 0 AND {HEADER_SCAN_ROWS - 1}
+),
+firsts AS (SELECT file, sheet, arg_min(kind, row_no) AS kind, min(row_no) AS header_row
+           FROM matches WHERE kind IS NOT NULL GROUP BY 1, 2),
+detected AS (
+    SELECT s.file, s.sheet, coalesce(f.kind, 'none') AS kind, CAST(f.header_row AS INTEGER) AS header_row
+    FROM (SELECT DISTINCT file, sheet FROM report_cells WHERE sheet IS NOT NULL) s
+    LEFT JOIN firsts f ON f.file = s.file AND f.sheet = s.sheet
+    UNION ALL
+    SELECT DISTINCT file, CAST(NULL AS VARCHAR), 'unreadable', CAST(NULL AS INTEGER) FROM report_cells WHERE sheet IS NULL
+),
+heads AS (
+    SELECT d.file, d.sheet, d.kind, d.header_row,
+           list_filter(range(1, len(c.cells) + 1), lambda i: c.cells[i] IS NOT NULL) AS idxs,
+           list_filter(c.cells, lambda x: x IS NOT NULL) AS labels
+    FROM detected d JOIN report_cells c ON c.file = d.file AND c.sheet = d.sheet AND c.row_no = d.header_row
+    WHERE d.kind IN ('train_list', 'occupancy', 'payments')
+),
+data_rows AS (
+    SELECT h.file, h.sheet, c.row_no, h.kind, h.idxs, h.labels, c.cells
+    FROM heads h JOIN report_cells c ON c.file = h.file AND c.sheet = h.sheet AND c.row_no > h.header_row
+)"""
+
+DETECT_REPORT_SHEETS_SQL = "WITH " + DETECTED_CTE_SQL + " SELECT * FROM detected"
+
+EXTRACT_REPORT_ROWS_SQL = "WITH " + DETECTED_CTE_SQL + """
+SELECT file, sheet, row_no, kind, CAST(pos AS INTEGER) AS position, labels[pos] AS label, cells[idxs[pos]] AS value
+FROM (SELECT *, unnest(range(1, len(idxs) + 1)) AS pos FROM data_rows)"""
+
+
+def _blank_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} IN ('', ' ') THEN NULL ELSE {expr} END"
+
+
+def _minute_sql(expr: str) -> str:
+    v = _blank_sql(expr)
+    return (f"CASE WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?') "
+            f"THEN try_strptime(substr({v}, 1, 16), '%Y-%m-%d %H:%M') END")
+
+
+def _cell_sql(i: int) -> str:
+    return f"cells[idxs[{i}]]"
+
+
+TICKET_PARSED_CTE_SQL = DETECTED_CTE_SQL + ",\nticket_parsed AS (\n    SELECT file, sheet, row_no,\n" + ",\n".join(
+    f"        {_minute_sql(_cell_sql(i + 1))} AS {name}" if name in TICKET_TIMESTAMPS else
+    f"        TRY_CAST({_blank_sql(_cell_sql(i + 1))} AS DECIMAL(18,2)) AS {name}" if name in TICKET_MONEY else
+    f"        {_blank_sql(_cell_sql(i + 1))} AS {name}"
+    for i, name in enumerate(TICKET_LIST_COLUMNS)
+) + "\n    FROM data_rows WHERE kind = 'train_list'\n)"
+
+COERCE_TICKET_CELLS_SQL = "WITH " + TICKET_PARSED_CTE_SQL + """
+SELECT file, sheet, row_no, ticket_number, departure_date, base_price, validating_time FROM ticket_parsed"""
+
+QUARANTINE_TICKET_ROWS_SQL = "WITH " + TICKET_PARSED_CTE_SQL + """
+SELECT file, sheet, row_no, len(missing) = 0 AS clean, missing FROM (
+    SELECT file, sheet, row_no,
+           list_filter([""" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in TICKET_REQUIRED) + """],
+                       lambda x: x IS NOT NULL) AS missing
+    FROM ticket_parsed)"""
