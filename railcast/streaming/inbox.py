@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from railcast.operators import ingest
 from railcast.plans import ingest_jobs
 from railcast.sources import reports
+from railcast.sources import workbooks as workbooks_source
 from railcast.sources.tables import RailTables
+from railcast.sources.workbooks import CELL_ROWS_SCHEMA
 
 LOG_COLUMNS = ("file", "kind", "rows_kept")
 
@@ -65,13 +67,24 @@ def process_inbox_batch(batch: DataFrame, batch_id: int, tables: RailTables, tar
 
 
 def run_inbox_stream(spark: SparkSession, inbox: str, schema, tables: RailTables, target: str, checkpoint: str,
-                     archive: str | None = None, load_date=None) -> DataFrame:
-    """Process all workbooks waiting in ``inbox`` and return the log of processed files."""
+                     archive: str | None = None, load_date=None, workbooks: bool = False) -> DataFrame:
+    """Process all workbooks waiting in ``inbox`` and return the log of processed files.
+
+    With ``workbooks`` the inbox holds ``.xlsx`` files, decoded in the
+    executors; otherwise it holds cell rows already extracted (``schema``).
+    """
     load_date = load_date or dt.date.today()
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if workbooks:
+        reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    else:
+        reader = spark.readStream.schema(schema)
+    reader = reader.option("recursiveFileLookup", "true")
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    cells = reader.parquet(inbox)
+    if workbooks:
+        cells = reader.load(inbox).select("path", "content").mapInPandas(workbooks_source.decode, CELL_ROWS_SCHEMA)
+    else:
+        cells = reader.parquet(inbox)
     query = (
         cells.writeStream.foreachBatch(lambda b, i: process_inbox_batch(b, i, tables, target, load_date))
         .option("checkpointLocation", checkpoint)
