@@ -270,7 +270,9 @@ daily AS (
            CASE WHEN sum(total_occupancy) = 0 THEN NULL
                 ELSE 1 + CAST((sum(intermediate_tickets) + sum(intermediate_tickets_promo)) * 0.3
                             + (sum(maximum_tickets) + sum(maximum_tickets_promo)) * 0.6 AS DOUBLE)
-                         / sum(total_occupancy) END AS price_mix_ratio
+                         / sum(total_occupancy) END AS price_mix_ratio,
+           sum(residents) AS residents, sum(non_residents) AS non_residents,
+           """ + mart.NATIONALITY_SUMS_SQL + """
     FROM class_rows cr LEFT JOIN service_calendar c ON c.day = cr.train_departure_date_short
     GROUP BY 1, 2
 ),
@@ -282,7 +284,29 @@ ratios AS (
     FROM daily
 )"""
 
-DAILY_DEMAND_SQL = "WITH " + DAILY_CTE_SQL + " SELECT * FROM daily"
+DAILY_DEMAND_SQL = "WITH " + DAILY_CTE_SQL + " SELECT " + ", ".join(DAILY_DEMAND_COLUMNS) + " FROM daily"
+
+_LISTED_SUM_SQL = " + ".join(f"coalesce({n}, 0)" for n in mart.NATIONALITY_COLUMNS.values())
+
+REMAINDER_SEGMENTS_SQL = "WITH " + DAILY_CTE_SQL + f"""
+SELECT corridor_name, train_departure_date_short, passengers,
+       passengers - ({_LISTED_SUM_SQL}) AS other_nationalities,
+       passengers - coalesce(non_residents, 0) AS residents_by_remainder
+FROM daily"""
+
+SEGMENT_DAILY_SERIES_SQL = "WITH " + DAILY_CTE_SQL + """
+SELECT corridor_name, train_departure_date_short, 'nationality' AS hierarchy, seg AS segment, CAST(v AS BIGINT) AS passengers
+FROM (SELECT corridor_name, train_departure_date_short, """ + ", ".join(
+    f"coalesce({n}, 0) AS \"{code}\"" for code, n in mart.NATIONALITY_COLUMNS.items()
+) + f""", passengers - ({_LISTED_SUM_SQL}) AS other FROM daily)
+UNPIVOT INCLUDE NULLS (v FOR seg IN (""" + ", ".join(f'"{c}"' for c in mart.NATIONALITY_COLUMNS) + """, other))
+UNION ALL
+SELECT corridor_name, train_departure_date_short, 'residency', 'non_residents', CAST(coalesce(non_residents, 0) AS BIGINT)
+FROM daily
+UNION ALL
+SELECT corridor_name, train_departure_date_short, 'residency', 'residents',
+       CAST(passengers - coalesce(non_residents, 0) AS BIGINT)
+FROM daily"""
 
 DEMAND_RATIOS_SQL = "WITH " + DAILY_CTE_SQL + " SELECT * FROM ratios"
 

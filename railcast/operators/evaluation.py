@@ -282,3 +282,26 @@ SELECT s.corridor_name,
        (SELECT CASE WHEN var_pop(a) > 0 THEN 1 - sum((p - a) * (p - a)) / (var_pop(a) * count(*)) END
         FROM ok WHERE ok.corridor_name IS NOT DISTINCT FROM s.corridor_name) AS r2
 FROM (SELECT DISTINCT corridor_name FROM pairs) s""")
+
+HIERARCHY_METRICS_SQL = _daily_sql(""",
+seg AS (
+    SELECT corridor_name, train_departure_date_short,
+           CAST(passengers - coalesce(non_residents, 0) AS DOUBLE) AS res, CAST(coalesce(non_residents, 0) AS DOUBLE) AS non,
+           CASE WHEN row_number() OVER w <= floor(0.8 * count(*) OVER (PARTITION BY corridor_name))
+                THEN 'train' ELSE 'test' END AS split,
+           CAST(lag(passengers - coalesce(non_residents, 0), 7) OVER w AS DOUBLE) AS p_res,
+           CAST(lag(coalesce(non_residents, 0), 7) OVER w AS DOUBLE) AS p_non
+    FROM daily WINDOW w AS (PARTITION BY corridor_name ORDER BY train_departure_date_short)
+),
+long AS (
+    SELECT corridor_name, 'residents' AS segment, res AS a, p_res AS p FROM seg WHERE split = 'test'
+    UNION ALL SELECT corridor_name, 'non_residents', non, p_non FROM seg WHERE split = 'test'
+    UNION ALL SELECT corridor_name, 'total', res + non, p_res + p_non FROM seg WHERE split = 'test'
+),
+ok AS (SELECT * FROM long WHERE a IS NOT NULL AND p IS NOT NULL)
+SELECT s.corridor_name, s.segment, m.mae, m.rmse, m.r2
+FROM (SELECT DISTINCT corridor_name, segment FROM long) s
+LEFT JOIN (SELECT corridor_name, segment, avg(abs(p - a)) AS mae, sqrt(avg((p - a) * (p - a))) AS rmse,
+                  CASE WHEN var_pop(a) > 0 THEN 1 - sum((p - a) * (p - a)) / (var_pop(a) * count(*)) END AS r2
+           FROM ok GROUP BY 1, 2) m
+  ON m.corridor_name IS NOT DISTINCT FROM s.corridor_name AND m.segment = s.segment""")

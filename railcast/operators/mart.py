@@ -857,6 +857,11 @@ LEAD_TIME_BUCKETS_SQL = "WITH " + TRAVELLED_CTE_SQL + f"""
 SELECT train_departure_date_short, train5 AS train_number, class, od, {LEAD_BUCKET_SQL} AS bucket, count(*) AS tickets
 FROM legs GROUP BY 1, 2, 3, 4, 5"""
 
+NATIONALITY_AGGS_SQL = ", ".join(
+    f"count(*) FILTER (WHERE nationality = '{code}') AS {name}" for code, name in NATIONALITY_COLUMNS.items()
+)
+NATIONALITY_SUMS_SQL = ", ".join(f"sum({name}) AS {name}" for name in NATIONALITY_COLUMNS.values())
+
 OFFER_CTE_SQL = f""",
 sold AS (
     SELECT DISTINCT train_departure_date_short, lpad(train_number, 5, '0') AS train_number, od,
@@ -913,7 +918,7 @@ od_counts AS (
 ),
 od_revenue AS (
     SELECT train_departure_date_short, train5 AS train_number, class, od, {REVENUE_AGGS_SQL}, {STANDARD_AGGS_SQL},
-           {FARE_LEVEL_AGGS_SQL}
+           {FARE_LEVEL_AGGS_SQL}, {NATIONALITY_AGGS_SQL}
     FROM travelled GROUP BY 1, 2, 3, 4
 ),
 od_rows AS (
@@ -945,7 +950,9 @@ class_rows AS (
            max(quota) FILTER (WHERE od_km = route_km) AS quota_long_route,
            max(quota) FILTER (WHERE od_km < route_km) AS quota_short_routes,
            max(occupancy_without_infants) FILTER (WHERE od_km = route_km) AS tickets_long_route,
-           max(occupancy_without_infants) FILTER (WHERE od_km < route_km) AS tickets_short_routes
+           max(occupancy_without_infants) FILTER (WHERE od_km < route_km) AS tickets_short_routes,
+           sum(residents) AS residents, sum(non_residents) AS non_residents,
+           {NATIONALITY_SUMS_SQL}
     FROM od_rows GROUP BY 1, 2, 3, 4
 )"""
 
