@@ -216,3 +216,17 @@ SELECT * FROM (
     WINDOW w AS (PARTITION BY corridor_name ORDER BY train_departure_date_short),
            r AS (PARTITION BY corridor_name ORDER BY train_departure_date_short ROWS BETWEEN 5 PRECEDING AND CURRENT ROW))
 WHERE passengers IS NOT NULL AND lag_7 IS NOT NULL AND lag_364 IS NOT NULL AND rolling6 IS NOT NULL""")
+
+SEQUENCE_WINDOWS_SQL = _daily_sql(""",
+w AS (
+    SELECT corridor_name, train_departure_date_short AS start_date,
+           list(CAST(passengers AS DOUBLE)) OVER (PARTITION BY corridor_name ORDER BY train_departure_date_short
+                                                  ROWS BETWEEN CURRENT ROW AND 89 FOLLOWING) AS history,
+           list(CAST(passengers AS DOUBLE)) OVER (PARTITION BY corridor_name ORDER BY train_departure_date_short
+                                                  ROWS BETWEEN 90 FOLLOWING AND 103 FOLLOWING) AS target
+    FROM daily
+),
+s AS (SELECT * FROM w WHERE len(history) = 90 AND len(target) = 14)
+SELECT corridor_name, start_date, history, target,
+       start_date = max(start_date) OVER (PARTITION BY corridor_name) AS is_validation
+FROM s""")

@@ -362,3 +362,50 @@ SELECT file, sheet, row_no, len(missing) = 0 AS clean, missing FROM (
            list_filter([""" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in TICKET_REQUIRED) + """],
                        lambda x: x IS NOT NULL) AS missing
     FROM ticket_parsed)"""
+
+
+def _day_sql(expr: str) -> str:
+    v = _blank_sql(expr)
+    return (f"CASE WHEN regexp_full_match({v}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?)?') "
+            f"THEN CAST(try_strptime(substr({v}, 1, 10), '%Y-%m-%d') AS DATE) END")
+
+
+def parsed_report_sql(kind: ReportKind) -> str:
+    """CTE ``<kind>_parsed``: typed rows of one report kind with ``missing`` and ``clean``."""
+    cols = []
+    for i, name in enumerate(kind.columns):
+        cell = _cell_sql(i + 1)
+        if name in kind.timestamps:
+            cols.append(f"{_minute_sql(cell)} AS {name}")
+        elif name in kind.money:
+            cols.append(f"TRY_CAST({_blank_sql(cell)} AS DECIMAL(18,2)) AS {name}")
+        elif name in kind.dates:
+            cols.append(f"{_day_sql(cell)} AS {name}")
+        elif name in kind.counts:
+            cols.append(f"TRY_CAST({_blank_sql(cell)} AS INTEGER) AS {name}")
+        else:
+            cols.append(f"{_blank_sql(cell)} AS {name}")
+    missing = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in kind.required)
+    return f""",
+{kind.name}_typed AS (
+    SELECT file, sheet, row_no, {", ".join(cols)} FROM data_rows WHERE kind = '{kind.name}'
+),
+{kind.name}_parsed AS (
+    SELECT *, len(list_filter([{missing}], lambda x: x IS NOT NULL)) = 0 AS clean FROM {kind.name}_typed
+),
+{kind.name}_usable AS (
+    SELECT * FROM {kind.name}_parsed p
+    WHERE clean AND EXISTS (SELECT 1 FROM {kind.name}_parsed q
+                            WHERE q.file = p.file AND q.sheet = p.sheet AND q.clean)
+)"""
+
+
+INGEST_PAYMENT_REPORTS_SQL = "WITH " + DETECTED_CTE_SQL + parsed_report_sql(PAYMENTS) + """
+SELECT ticket_number, operation_date_time, operation_amount, detail_type FROM payments_usable"""
+
+INGEST_OCCUPANCY_REPORTS_SQL = "WITH " + DETECTED_CTE_SQL + parsed_report_sql(OCCUPANCY) + """
+SELECT date, od, train_number, class, quota_configuration, ticket_reserved, DATE '2024-12-31' AS data_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, od, train_number, class
+                                 ORDER BY ticket_reserved DESC NULLS LAST, quota_configuration DESC NULLS LAST) AS rn
+    FROM occupancy_usable)
+WHERE rn = 1"""

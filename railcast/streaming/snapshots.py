@@ -45,3 +45,12 @@ def run_snapshot_stream(spark: SparkSession, source: str, schema, result: str, c
     )
     query.awaitTermination()
     return read_result(spark, result, RESULT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect): the stream's final result over the whole table.
+OCCUPANCY_SNAPSHOT_STREAM_SQL = """
+SELECT date, od, train_number, class, quota_configuration AS quota, data_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, od, train_number, class
+                                 ORDER BY data_date DESC, quota_configuration DESC) AS rn
+    FROM occupancy_snapshots WHERE quota_configuration > 0)
+WHERE rn = 1"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from railcast.operators import demand, evaluation, features, ingest
-from railcast.plans import ingest_jobs, jobs, loads
+from railcast.operators import demand, evaluation, features, ingest, series
+from railcast.plans import ingest_jobs, jobs, loads, stream_jobs
+from railcast.streaming import revenue, snapshots
 from railcast.sources import reports
 from tests.compare import assert_same_rows, sql_rows
 
@@ -58,3 +59,18 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, duck, sf_dir):
         assert_same_rows(df, sql_rows(duck, demand.DAILY_DEMAND_SQL, df.columns))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+MORE_CASES = [
+    (ingest_jobs.ingest_payment_reports, reports.INGEST_PAYMENT_REPORTS_SQL),
+    (ingest_jobs.ingest_occupancy_reports, reports.INGEST_OCCUPANCY_REPORTS_SQL),
+    (stream_jobs.occupancy_snapshot_stream, snapshots.OCCUPANCY_SNAPSHOT_STREAM_SQL),
+    (stream_jobs.ticket_revenue_stream, revenue.TICKET_REVENUE_STREAM_SQL),
+    (jobs.sequence_windows, series.SEQUENCE_WINDOWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_ingest_and_streams_match_reference_sql(spark, duck, sf_dir, job, sql):
+    df = job(spark, sf_dir)
+    assert_same_rows(df, sql_rows(duck, sql, df.columns), rel=1e-6)
