@@ -117,18 +117,10 @@ def _date(value) -> Column:
     return F.lit(value).cast("date")
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count(F.when(cond, 1))
-
-
 def _sum_if(cond: Column, value: Column) -> Column:
     return F.sum(F.when(cond, value))
 
 
-def _false_if_null(cond: Column) -> Column:
-    return F.coalesce(cond, F.lit(False))
-
-
 # --------------------------------------------------------------------------
 # Tickets
 # --------------------------------------------------------------------------
@@ -295,38 +287,49 @@ def _od_group(df: DataFrame):
     return df.groupBy("train_departure_date_short", F.col("train5").alias("train_number"), "class", "od")
 
 
+def _agg(sql: str) -> Column:
+    """One aggregate from a Spark SQL expression: a single call builds the whole expression tree."""
+    return F.expr(sql)
+
+
+def _count_sql(cond: str, name: str) -> Column:
+    return _agg(f"count(CASE WHEN {cond} THEN 1 END) AS `{name}`")
+
+
+NOT_INFANT_SQL = "coalesce(profile <> 'Infant', false)"
+
+
 def _occupancy_aggs() -> list[Column]:
-    not_infant = _false_if_null(F.col("profile") != "Infant")
     return [
-        F.count(F.lit(1)).alias("occupancy"),
-        _count_if(not_infant).alias("occupancy_without_infants"),
-        _count_if(F.col("validating_time").isNull()).alias("no_shown"),
-        _count_if(F.col("residency") == "Resident").alias("residents"),
-        _count_if(F.col("residency") != "Resident").alias("non_residents"),
-        _count_if((F.col("groupyn") == "Yes") & (F.col("sales_channel") != "OTA")).alias("groups"),
-        _count_if(
-            _false_if_null(F.col("groupyn") != "Yes")
-            | (_false_if_null(F.col("sales_channel") == "OTA") & not_infant)
-        ).alias("individuals"),
+        _agg("count(1) AS occupancy"),
+        _count_sql(NOT_INFANT_SQL, "occupancy_without_infants"),
+        _count_sql("validating_time IS NULL", "no_shown"),
+        _count_sql("residency = 'Resident'", "residents"),
+        _count_sql("residency <> 'Resident'", "non_residents"),
+        _count_sql("groupyn = 'Yes' AND sales_channel <> 'OTA'", "groups"),
+        _count_sql(f"coalesce(groupyn <> 'Yes', false) OR (coalesce(sales_channel = 'OTA', false) AND {NOT_INFANT_SQL})",
+                   "individuals"),
     ]
 
 
-def _lead_hours() -> Column:
-    return (F.unix_timestamp(F.col("departure_date").cast("timestamp")) - F.unix_timestamp(
-        F.col("operation_date_time").cast("timestamp"))) / 3600.0
+LEAD_HOURS_SQL = ("(unix_timestamp(CAST(departure_date AS TIMESTAMP)) "
+                  "- unix_timestamp(CAST(operation_date_time AS TIMESTAMP))) / 3600.0")
 
 
-def _lead_bucket() -> Column:
-    hours = _lead_hours()
-    expr = F.when(F.col("operation_date_time").isNull(), F.lit("no_operation"))
+def _lead_bucket_sql() -> str:
+    parts = ["CASE WHEN operation_date_time IS NULL THEN 'no_operation'"]
     for label, lo, hi in LEAD_TIME_BUCKETS:
-        cond = F.lit(True)
+        conds = []
         if lo is not None:
-            cond = cond & (hours >= lo)
+            conds.append(f"{LEAD_HOURS_SQL} >= {lo}")
         if hi is not None:
-            cond = cond & (hours < hi)
-        expr = expr.when(cond, F.lit(label))
-    return expr
+            conds.append(f"{LEAD_HOURS_SQL} < {hi}")
+        parts.append(f"WHEN {' AND '.join(conds)} THEN '{label}'")
+    return " ".join(parts) + " END"
+
+
+def _lead_bucket() -> Column:
+    return F.expr(_lead_bucket_sql())
 
 
 def od_occupancy_counts(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
@@ -340,63 +343,76 @@ def lead_time_buckets(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAUL
     ).agg(F.count(F.lit(1)).alias("tickets"))
 
 
-def _fare_level_aggs(only: Column | None = None) -> list[Column]:
-    only = F.lit(True) if only is None else only
+def _only(only: str | None) -> str:
+    return "true" if only is None else only
+
+
+def _fare_level_aggs(only: str | None = None) -> list[Column]:
+    only = _only(only)
     out = []
-    promo = F.col("promo_price") == "Y"
     for level in PRICE_LEVELS:
-        is_level = F.col("price_level") == level
-        out.append(_count_if(is_level & ~promo & only).alias(f"{level.lower()}_tickets"))
-        out.append(_count_if(is_level & promo & only).alias(f"{level.lower()}_tickets_promo"))
+        base = f"price_level = '{level}'"
+        out.append(_count_sql(f"{base} AND NOT (promo_price = 'Y') AND {only}", f"{level.lower()}_tickets"))
+        out.append(_count_sql(f"{base} AND promo_price = 'Y' AND {only}", f"{level.lower()}_tickets_promo"))
     return out
 
 
+NO_LEVEL_SQL = "(price_level IS NULL OR price_level NOT IN ('Minimum', 'Intermediate', 'Maximum'))"
+PAID_SQL = "(base_price + management_fee + payment_fee)"
+STANDARD_VALUE_SQL = (
+    "CASE WHEN standard_price * discount IS NULL THEN NULL "
+    "ELSE (CASE WHEN standard_price * discount >= base_price THEN standard_price * discount ELSE base_price END)"
+    " + (management_fee + payment_fee) END"
+)
+
+
 def _no_level() -> Column:
-    return F.col("price_level").isNull() | ~F.col("price_level").isin(*PRICE_LEVELS)
+    return F.expr(NO_LEVEL_SQL)
 
 
 def _paid() -> Column:
-    return F.col("base_price") + F.col("management_fee") + F.col("payment_fee")
+    return F.expr(PAID_SQL)
+
+
+def _standard_value() -> Column:
+    """Per-ticket revenue without promotion: max(standard x discount, paid base) + fees; NULL without a standard price."""
+    return F.expr(STANDARD_VALUE_SQL)
+
 
+def _sum_sql(cond: str, value: str, cast: str, name: str) -> Column:
+    return _agg(f"CAST(sum(CASE WHEN {cond} THEN {value} END) AS {cast}) AS `{name}`")
 
-def _revenue_aggs(only: Column | None = None) -> list[Column]:
-    only = F.lit(True) if only is None else only
+
+def _revenue_aggs(only: str | None = None) -> list[Column]:
+    only = _only(only)
     out = [
-        _sum_if(only, F.col("base_price")).cast("decimal(28,2)").alias("base_price"),
-        _sum_if(only, F.col("management_fee") + F.col("payment_fee")).cast("decimal(28,2)").alias("fees"),
-        _sum_if(only, F.col("penalty_tariff")).cast("decimal(28,2)").alias("penalties"),
+        _sum_sql(only, "base_price", "decimal(28,2)", "base_price"),
+        _sum_sql(only, "management_fee + payment_fee", "decimal(28,2)", "fees"),
+        _sum_sql(only, "penalty_tariff", "decimal(28,2)", "penalties"),
     ]
     for level in PRICE_LEVELS:
-        out.append(_sum_if((F.col("price_level") == level) & only, _paid()).cast("decimal(28,2)").alias(f"{level.lower()}_revenue"))
-    out.append(_sum_if(_no_level() & only, _paid()).cast("decimal(28,2)").alias("no_level_revenue"))
+        out.append(_sum_sql(f"price_level = '{level}' AND {only}", PAID_SQL, "decimal(28,2)", f"{level.lower()}_revenue"))
+    out.append(_sum_sql(f"{NO_LEVEL_SQL} AND {only}", PAID_SQL, "decimal(28,2)", "no_level_revenue"))
     return out
 
 
-def _standard_value() -> Column:
-    """Per-ticket revenue without promotion: max(standard x discount, paid base) + fees."""
-    s = F.col("standard_price") * F.col("discount")
-    fees = F.col("management_fee") + F.col("payment_fee")
-    return F.when(s.isNull(), F.lit(None)).otherwise(
-        F.when(s >= F.col("base_price"), s).otherwise(F.col("base_price")) + fees
-    )
-
-
-def _standard_aggs(only: Column | None = None) -> list[Column]:
-    only = F.lit(True) if only is None else only
-    v = _standard_value()
+def _standard_aggs(only: str | None = None) -> list[Column]:
+    only = _only(only)
     out = []
     for level in PRICE_LEVELS:
-        out.append(_sum_if((F.col("price_level") == level) & only, v).cast("decimal(38,4)").alias(f"{level.lower()}_standard_price"))
-    out.append(_sum_if(_no_level() & only, F.coalesce(v, _paid())).cast("decimal(38,4)").alias("no_level_standard_price"))
+        out.append(_sum_sql(f"price_level = '{level}' AND {only}", f"({STANDARD_VALUE_SQL})", "decimal(38,4)",
+                            f"{level.lower()}_standard_price"))
+    out.append(_sum_sql(f"{NO_LEVEL_SQL} AND {only}", f"coalesce({STANDARD_VALUE_SQL}, {PAID_SQL})", "decimal(38,4)",
+                        "no_level_standard_price"))
     return out
 
 
-def _segment_aggs(only: Column | None = None) -> list[Column]:
-    only = F.lit(True) if only is None else only
+def _segment_aggs(only: str | None = None) -> list[Column]:
+    only = _only(only)
     out = []
     for dim, mapping in SEGMENT_DIMENSIONS.items():
         for value, name in mapping.items():
-            out.append(_count_if((F.col(dim) == value) & only).alias(name))
+            out.append(_count_sql(f"{dim} = '{value}' AND {only}", name))
     return out
 
 
@@ -431,11 +447,11 @@ def od_ticket_metrics(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAUL
     grain, with partial aggregation before it.
     """
     legs = ticket_legs(tables, date_from, date_to).withColumn("_bucket", _lead_bucket())
-    first = F.col("_first_leg")
+    first = "_first_leg"
     return _od_group(legs).agg(
         *_occupancy_aggs(),
-        F.sum("amount_compensated").alias("amount_compensated"),
-        *[_count_if(F.col("_bucket") == label).alias(name) for label, name in LEAD_TIME_COLUMNS.items()],
+        _agg("sum(amount_compensated) AS amount_compensated"),
+        *[_count_sql(f"_bucket = '{label}'", name) for label, name in LEAD_TIME_COLUMNS.items()],
         *_fare_level_aggs(first), *_revenue_aggs(first), *_standard_aggs(first), *_segment_aggs(first),
     )
 
@@ -609,13 +625,12 @@ def _offer_rows(tables: RailTables, date_from, date_to) -> DataFrame:
 
 
 def _quota_aggs() -> list[Column]:
-    long_route = F.col("od_km") == F.col("route_km")
-    short_route = F.col("od_km") < F.col("route_km")
+    long_route, short_route = "od_km = route_km", "od_km < route_km"
     return [
-        F.max(F.when(long_route, F.col("quota"))).alias("quota_long_route"),
-        F.max(F.when(short_route, F.col("quota"))).alias("quota_short_routes"),
-        F.max(F.when(long_route, F.col("occupancy_without_infants"))).alias("tickets_long_route"),
-        F.max(F.when(short_route, F.col("occupancy_without_infants"))).alias("tickets_short_routes"),
+        _agg(f"max(CASE WHEN {long_route} THEN quota END) AS quota_long_route"),
+        _agg(f"max(CASE WHEN {short_route} THEN quota END) AS quota_short_routes"),
+        _agg(f"max(CASE WHEN {long_route} THEN occupancy_without_infants END) AS tickets_long_route"),
+        _agg(f"max(CASE WHEN {short_route} THEN occupancy_without_infants END) AS tickets_short_routes"),
     ]
 
 
@@ -637,15 +652,14 @@ def _seats(composition: Column) -> Column:
 
 
 def _rollup_aggs() -> list[Column]:
+    seats = " ".join(f"WHEN class = '{c}' THEN max(composition) * {n}" for c, n in SEATS_PER_SET.items())
     return [
-        F.sum("occupancy").alias("total_occupancy"),
-        F.max("composition").alias("composition"),
-        _seats(F.max("composition")).alias("available_seats"),
-        F.sum(F.col("occupancy_without_infants").cast("decimal(20,0)") * F.col("od_km"))
-        .cast("decimal(38,2)")
-        .alias("passengers_km"),
-        F.max("route_km").alias("_route_km"),
-        F.sum(F.col("base_price") + F.col("fees") + F.col("penalties")).cast("decimal(38,2)").alias("total_amount_wo_vat"),
+        _agg("sum(occupancy) AS total_occupancy"),
+        _agg("max(composition) AS composition"),
+        _agg(f"CAST(CASE {seats} END AS INT) AS available_seats"),
+        _agg("CAST(sum(CAST(occupancy_without_infants AS DECIMAL(20,0)) * od_km) AS DECIMAL(38,2)) AS passengers_km"),
+        _agg("max(route_km) AS _route_km"),
+        _agg("CAST(sum(base_price + fees + penalties) AS DECIMAL(38,2)) AS total_amount_wo_vat"),
     ]
 
 
@@ -667,7 +681,7 @@ MART_SUM_COLUMNS = (
 
 
 def _int_sum(name: str) -> Column:
-    return F.sum(name).cast("int").alias(name)
+    return _agg(f"CAST(sum(`{name}`) AS INT) AS `{name}`")
 
 
 def metrics_class(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO) -> DataFrame:
@@ -679,13 +693,13 @@ def metrics_class(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO
     ]
     aggs = [
         *_rollup_aggs(),
-        *[F.sum(c).alias(c) for c in MART_SUM_COLUMNS],
-        F.sum("base_price").alias("total_base_price"),
-        F.sum("fees").alias("total_fees"),
-        F.sum("penalties").alias("total_penalties"),
-        F.sum("amount_compensated").alias("total_amount_compensated"),
-        *[F.sum(c).alias(c) for c in ("minimum_revenue", "intermediate_revenue", "maximum_revenue", "no_level_revenue")],
-        *[F.sum(c).cast("decimal(38,4)").alias(c) for c in (
+        *[_agg(f"sum({c}) AS {c}") for c in MART_SUM_COLUMNS],
+        _agg("sum(base_price) AS total_base_price"),
+        _agg("sum(fees) AS total_fees"),
+        _agg("sum(penalties) AS total_penalties"),
+        _agg("sum(amount_compensated) AS total_amount_compensated"),
+        *[_agg(f"sum({c}) AS {c}") for c in ("minimum_revenue", "intermediate_revenue", "maximum_revenue", "no_level_revenue")],
+        *[_agg(f"CAST(sum({c}) AS DECIMAL(38,4)) AS {c}") for c in (
             "minimum_standard_price", "intermediate_standard_price", "maximum_standard_price", "no_level_standard_price")],
         *[_int_sum(c) for c in PROFILE_COLUMNS.values()],
         *[_int_sum(c) for c in CHANNEL_COLUMNS.values()],
