@@ -24,6 +24,8 @@ from railcast.sources.tables import RailTables
 from railcast.sources.workbooks import CELL_ROWS_SCHEMA
 
 LOG_COLUMNS = ("file", "kind", "rows_kept")
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _kept_per_file(outcome: ingest.IngestOutcome) -> DataFrame:
@@ -75,7 +77,7 @@ def run_inbox_stream(spark: SparkSession, inbox: str, schema, tables: RailTables
     """
     load_date = load_date or dt.date.today()
     if workbooks:
-        reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+        reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
     else:
         reader = spark.readStream.schema(schema)
     reader = reader.option("recursiveFileLookup", "true")

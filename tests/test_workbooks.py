@@ -69,3 +69,22 @@ def test_workbooks_to_cell_rows(spark):
     parsed = reports.parsed_report(cells, reports.OCCUPANCY).collect()
     assert len(parsed) == 1 and parsed[0].clean
     assert str(parsed[0].date) == "2024-12-30" and parsed[0].ticket_reserved == 5
+
+
+def test_inbox_stream_reads_workbooks(spark, small_dir):
+    from railcast.sources.tables import RailTables
+    from railcast.streaming.inbox import run_inbox_stream
+
+    root = os.path.join(shared_dir(spark), f"inbox-xlsx-{uuid.uuid4().hex[:8]}")
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(inbox)
+    labels = list(reports.OCCUPANCY_LABELS)
+    # 45656.0 is the Excel serial day of 2024-12-30; the row is made up for the test.
+    row = [45656.0, "A-B", "A", "B", "T1", "01001", "Economy"] + ["7"] * 17
+    _write_workbook(os.path.join(inbox, "Occupancy_2.xlsx"), labels, row)
+    tables = RailTables(spark, small_dir)
+    args = (spark, inbox, None, tables, os.path.join(root, "tables"), os.path.join(root, "checkpoint"))
+    log = run_inbox_stream(*args, archive=os.path.join(root, "archive"), workbooks=True).collect()
+    assert [(os.path.basename(r.file), r.kind, r.rows_kept) for r in log] == [("Occupancy_2.xlsx", "occupancy", 1)]
+    stored = spark.read.parquet(os.path.join(root, "tables", "occupancy_snapshots")).collect()
+    assert len(stored) == 1 and stored[0].ticket_reserved == 7
