@@ -224,29 +224,60 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
 # --------------------------------------------------------------------------
 
 
-def _holt_winters(y: np.ndarray, period: int, alpha: float, beta: float, gamma: float, phi: float, horizon: int):
-    """Additive damped-trend Holt-Winters (Gardner and McKenzie); returns fitted values and forecasts."""
+def _holt_winters(y: np.ndarray, period: int, alpha: float, beta: float, gamma: float, phi: float, horizon: int,
+                  seasonal: str = "add"):
+    """Damped-trend Holt-Winters (Gardner and McKenzie) with an additive or multiplicative season.
+
+    Returns fitted values and ``horizon`` forecasts.
+    """
+    mul = seasonal == "mul"
     n = len(y)
-    level = y[:period].mean()
-    trend = (y[period:2 * period].mean() - y[:period].mean()) / period if n >= 2 * period else 0.0
-    season = list(y[:period] - level)
+    level, trend, season = _initial_state(y, period, mul)
     fitted = np.empty(n)
     for t in range(n):
-        s = season[t % period] if t >= period else season[t]
-        fitted[t] = level + phi * trend + s
-        new_level = alpha * (y[t] - s) + (1 - alpha) * (level + phi * trend)
+        s = season[t % period]
+        base = level + phi * trend
+        fitted[t] = base * s if mul else base + s
+        deseason = y[t] / s if mul and s != 0 else (y[t] if mul else y[t] - s)
+        new_level = alpha * deseason + (1 - alpha) * base
         trend = beta * (new_level - level) + (1 - beta) * phi * trend
-        s_new = gamma * (y[t] - new_level) + (1 - gamma) * s
-        if t >= period:
-            season[t % period] = s_new
+        if mul:
+            season[t % period] = gamma * (y[t] / new_level if new_level != 0 else s) + (1 - gamma) * s
         else:
-            season[t] = s_new
+            season[t % period] = gamma * (y[t] - new_level) + (1 - gamma) * s
         level = new_level
     damp = np.cumsum(phi ** np.arange(1, horizon + 1))
-    fc = np.array([level + damp[h] * trend + season[(n + h) % period] for h in range(horizon)])
+    fc = np.array([(level + damp[h] * trend) * season[(n + h) % period] if mul
+                   else level + damp[h] * trend + season[(n + h) % period] for h in range(horizon)])
     return fitted, fc
 
 
+def _initial_state(y: np.ndarray, period: int, mul: bool):
+    """Classical start: trend from the first two cycle means, seasonal indices averaged over the
+    detrended complete cycles, and the level just before the first day."""
+    cycles = len(y) // period
+    means = [y[c * period:(c + 1) * period].mean() for c in range(cycles)]
+    trend = (means[1] - means[0]) / period if cycles >= 2 else 0.0
+    offsets = np.arange(period) - (period - 1) / 2.0
+    idx = np.zeros(period)
+    for c in range(cycles):
+        local = means[c] + trend * offsets
+        block = y[c * period:(c + 1) * period]
+        idx += block / np.where(local == 0, 1.0, local) if mul else block - local
+    idx /= max(cycles, 1)
+    idx = idx / idx.mean() if mul and idx.mean() != 0 else idx - (0.0 if mul else idx.mean())
+    level = means[0] - trend * (period + 1) / 2.0
+    return level, trend, list(idx)
+
+
+def box_cox(y: np.ndarray, lam: float) -> np.ndarray:
+    return np.log(y) if lam == 0 else (np.power(y, lam) - 1) / lam
+
+
+def inverse_box_cox(z: np.ndarray, lam: float) -> np.ndarray:
+    return np.exp(z) if lam == 0 else np.power(np.maximum(lam * z + 1, 0), 1 / lam)
+
+
 HW_GRID = {
     "alpha": (0.1, 0.3, 0.5, 0.8),
     "beta": (0.01, 0.05, 0.2),
@@ -255,13 +286,13 @@ HW_GRID = {
 }
 
 
-def _best_holt_winters(y: np.ndarray, period: int, horizon: int):
+def _best_holt_winters(y: np.ndarray, period: int, horizon: int, seasonal: str = "add"):
     best = None
     for a in HW_GRID["alpha"]:
         for b in HW_GRID["beta"]:
             for g in HW_GRID["gamma"]:
                 for p in HW_GRID["phi"]:
-                    fitted, fc = _holt_winters(y, period, a, b, g, p, horizon)
+                    fitted, fc = _holt_winters(y, period, a, b, g, p, horizon, seasonal)
                     sse = float(np.sum((y[period:] - fitted[period:]) ** 2))
                     if best is None or sse < best[0]:
                         best = (sse, fitted, fc, (a, b, g, p))
@@ -273,12 +304,15 @@ def _future_dates(last, horizon: int) -> list:
 
 
 def holt_winters_forecast(daily: DataFrame, period: int = HOLT_WINTERS_PERIOD, horizon: int = DEFAULT_HORIZON,
-                          keys=KEYS) -> DataFrame:
+                          keys=KEYS, seasonal: str = "add", box_cox_lambda: float | None = None) -> DataFrame:
     """Fitted values for every day and ``horizon`` forecasts after the last day, per series.
 
     Parameters (alpha, beta, gamma, phi) minimise the in-sample squared error
     over a grid; series shorter than two seasons are skipped.  A day with
     trains but no ticket had no passengers, so NULL days count as 0.
+    ``seasonal`` is 'add' or 'mul'; with ``box_cox_lambda`` the model is fitted
+    on the Box-Cox transformed series (values shifted to be positive) and its
+    output transformed back.
     """
     x = daily.select(*keys, DATE, F.coalesce(F.col("passengers"), F.lit(0)).cast("double").alias("y"))
 
@@ -287,7 +321,12 @@ def holt_winters_forecast(daily: DataFrame, period: int = HOLT_WINTERS_PERIOD, h
         y = pdf["y"].to_numpy(float)
         if len(y) < 2 * period:
             return pd.DataFrame(columns=[*keys, DATE, "part", "passengers", "value", "alpha", "beta", "gamma", "phi"])
-        _, fitted, fc, (a, b, g, p) = _best_holt_winters(y, period, horizon)
+        if box_cox_lambda is not None:
+            z = box_cox(y + 1.0, box_cox_lambda)
+            _, fitted, fc, (a, b, g, p) = _best_holt_winters(z, period, horizon, seasonal)
+            fitted, fc = inverse_box_cox(fitted, box_cox_lambda) - 1.0, inverse_box_cox(fc, box_cox_lambda) - 1.0
+        else:
+            _, fitted, fc, (a, b, g, p) = _best_holt_winters(y, period, horizon, seasonal)
         dates = pd.to_datetime(pdf[DATE])
         fut = _future_dates(dates.iloc[-1], horizon)
         out = pd.DataFrame({

@@ -258,3 +258,14 @@ def test_differencing_round_trip():
         z_full = models._difference(full, d, sd, 3)
         dz_future = z_full[len(z_full) - len(fut):]
         assert np.allclose(models._integrate(hist, dz_future, d, sd, 3), fut)
+
+
+def test_holt_winters_tracks_a_seasonal_series():
+    t = np.arange(3 * 30)
+    y = 100 + 0.5 * t + 10 * np.sin(2 * np.pi * t / 30)
+    for seasonal in ("add", "mul"):
+        _, fitted, fc, _params = models._best_holt_winters(y, 30, 10, seasonal)
+        future = 100 + 0.5 * np.arange(90, 100) + 10 * np.sin(2 * np.pi * np.arange(90, 100) / 30)
+        assert np.max(np.abs(fc - future)) < 0.1 * y.mean()
+    z = models.box_cox(y, 0.5)
+    assert np.allclose(models.inverse_box_cox(z, 0.5), y)
