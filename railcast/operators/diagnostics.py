@@ -42,18 +42,21 @@ def autocorrelation(daily: DataFrame, col: str = "passengers", max_lag: int = DE
     aggregate; no self-join.
     """
     x = _indexed(daily, col, keys)
-    w = Window.partitionBy(*keys).orderBy("t")
-    lagged = x.withColumns({f"_l{k}": F.lag("c", k).over(w) for k in range(1, max_lag + 1)})
+    part = ", ".join(f"`{k}`" for k in keys)
+    lags = range(1, max_lag + 1)
+    lagged = x.select(
+        *keys, "c", "n",
+        *[F.expr(f"lag(c, {k}) OVER (PARTITION BY {part} ORDER BY t) AS _l{k}") for k in lags],
+    )
     sums = lagged.groupBy(*keys).agg(
-        F.sum(F.col("c") * F.col("c")).alias("_den"),
-        F.max("n").alias("_n"),
-        *[F.sum(F.col("c") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, max_lag + 1)],
+        F.expr("sum(c * c) AS _den"), F.expr("max(n) AS _n"),
+        *[F.expr(f"sum(c * _l{k}) AS _s{k}") for k in lags],
     )
-    parts = [F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("_s")) for k in range(1, max_lag + 1)]
-    long = sums.select(*keys, "_den", "_n", F.inline(F.array(*parts)))
+    unpivot = "inline(array(" + ", ".join(f"named_struct('lag', {k}, '_s', _s{k})" for k in lags) + "))"
+    long = sums.select(*keys, "_den", "_n", F.expr(unpivot))
     return long.filter(F.col("lag") < F.col("_n")).select(
         *keys, F.col("lag").cast("int").alias("lag"),
-        F.when(F.col("_den") != 0, F.col("_s") / F.col("_den")).alias("acf"),
+        F.expr("CASE WHEN _den <> 0 THEN _s / _den END AS acf"),
     )
 
 
