@@ -547,11 +547,11 @@ def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS) -> DataFr
             m = scored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
             results.append(m.select(*keys, F.lit(set_name).alias("feature_set"), F.lit(preset).alias("preset"),
                                     "mae", "rmse", "r2"))
-    allm = results[0]
+    all_metrics = results[0]
     for r in results[1:]:
-        allm = allm.unionByName(r)
+        all_metrics = all_metrics.unionByName(r)
     w = Window.partitionBy(*keys).orderBy(F.col("r2").desc_nulls_last(), "feature_set", "preset")
-    return allm.withColumn("best", F.row_number().over(w) == 1)
+    return all_metrics.withColumn("best", F.row_number().over(w) == 1)
 
 
 def future_calendar_rows(daily: DataFrame, horizon: int, keys=KEYS) -> DataFrame:
