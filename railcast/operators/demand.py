@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from railcast.operators import mart
 from railcast.sources.tables import RailTables
 
-SERIES_KEYS = ("corridor_name",)
 DATE = "train_departure_date_short"
 DEFAULT_LAST_DAY = dt.date(2024, 12, 31)
 
@@ -24,8 +23,6 @@ DEFAULT_LAST_DAY = dt.date(2024, 12, 31)
 INTERMEDIATE_MIX_WEIGHT = 0.3
 MAXIMUM_MIX_WEIGHT = 0.6
 
-NATIONALITY_SERIES = {code: name for code, name in mart.NATIONALITY_COLUMNS.items()}
-
 DAILY_DEMAND_COLUMNS = (
     "corridor_name", DATE, "train_year", "train_week_num", "day_category", "passengers",
     "number_of_services", "revenue", "revenue_without_promotion", "passengers_km", "seats_km",

@@ -529,7 +529,6 @@ def hierarchical_forecast(segments: DataFrame, keys=KEYS) -> DataFrame:
     return scored.unionByName(totals.select(*scored.columns))
 
 
-FEATURE_SETS = ("calendar", "linear")
 RIDGE_PRESETS = {"ols": 0.0, "ridge_1": 1.0, "ridge_10": 10.0}
 
 
