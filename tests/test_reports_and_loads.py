@@ -74,3 +74,8 @@ MORE_CASES = [
 def test_ingest_and_streams_match_reference_sql(spark, duck, sf_dir, job, sql):
     df = job(spark, sf_dir)
     assert_same_rows(df, sql_rows(duck, sql, df.columns), rel=1e-6)
+
+
+def test_sequence_features_match_reference_sql(spark, duck, sf_dir):
+    df = jobs.sequence_features(spark, sf_dir)
+    assert_same_rows(df, sql_rows(duck, features.SEQUENCE_FEATURES_SQL, df.columns), rel=1e-6)
