@@ -79,3 +79,8 @@ def test_ingest_and_streams_match_reference_sql(spark, duck, sf_dir, job, sql):
 def test_sequence_features_match_reference_sql(spark, duck, sf_dir):
     df = jobs.sequence_features(spark, sf_dir)
     assert_same_rows(df, sql_rows(duck, features.SEQUENCE_FEATURES_SQL, df.columns), rel=1e-6)
+
+
+def test_aligned_tree_features_match_reference_sql(spark, duck, sf_dir):
+    df = jobs.align_feature_columns(spark, sf_dir)
+    assert_same_rows(df, sql_rows(duck, features.ALIGN_FEATURE_COLUMNS_SQL, df.columns), rel=1e-6)
