@@ -200,11 +200,23 @@ def boosted_tree_demand(daily: DataFrame, spark: SparkSession, preset: str = "fi
 
 
 def tree_importances(model: PipelineModel, feature_names=None) -> list[tuple[str, float]]:
+    """Gain importances of a fitted tree pipeline, one per input feature (corridor indicators excluded)."""
     names = list(feature_names or features.TREE_FEATURES)
     imp = model.stages[-1].featureImportances.toArray()
     return [(n, float(imp[i])) for i, n in enumerate(names)]
 
 
+def tree_feature_ranking(daily: DataFrame, spark: SparkSession, preset: str = "final") -> DataFrame:
+    """Tree features ranked by the gain importance of a boosted model fitted on all corridors."""
+    rows = tree_training_rows(daily, spark)
+    model = fit_tree_model(rows, GBTRegressor(labelCol="label", lossType="squared", seed=42, **BOOSTING_PRESETS[preset]))
+    ranked = sorted(tree_importances(model), key=lambda kv: (-kv[1], kv[0]))
+    return spark.createDataFrame(
+        [(name, weight, i + 1, "boosted_trees") for i, (name, weight) in enumerate(ranked)],
+        "feature string, weight double, rank int, model string",
+    )
+
+
 def save_model(model: PipelineModel, path: str, feature_names) -> None:
     """Store a fitted pipeline together with its ordered feature list."""
     model.write().overwrite().save(os.path.join(path, "pipeline"))

@@ -67,7 +67,10 @@ def _linear_fit(spark: SparkSession, path: str):
     return matrix, names, models.fit_linear_per_series(matrix, names, "passengers")
 
 
-def feature_ranking(spark: SparkSession, path: str) -> DataFrame:
+def feature_ranking(spark: SparkSession, path: str, model: str = "linear") -> DataFrame:
+    """Features ranked by |coefficient| per corridor (linear) or by boosted-tree gain (``model='boosted'``)."""
+    if model == "boosted":
+        return models.tree_feature_ranking(_daily(spark, path), spark)
     _, _, coef = _linear_fit(spark, path)
     return models.feature_ranking(coef).withColumn("model", F.lit("linear"))
 
