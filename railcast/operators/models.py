@@ -544,8 +544,13 @@ def hierarchical_forecast(segments: DataFrame, keys=KEYS) -> DataFrame:
 RIDGE_PRESETS = {"ols": 0.0, "ridge_1": 1.0, "ridge_10": 10.0}
 
 
-def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS) -> DataFrame:
-    """Score each feature set x preset on the chronological hold-out; flag the best R2 per series."""
+def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_presets=()) -> DataFrame:
+    """Score each feature set x preset on the chronological hold-out; flag the best R2 per series.
+
+    Linear feature sets (calendar, linear) run with three ridge presets;
+    ``tree_presets`` (e.g. ('final',)) adds pooled boosted-tree models on the
+    tree features, scored on the same hold-out.
+    """
     linear = series.with_split(features.linear_feature_matrix(daily, spark, keys), keys)
     linear_names = [n for n in features.LINEAR_FEATURES if n in linear.columns]
     cal = series.with_split(calendar_rows(daily, keys), keys)
@@ -558,6 +563,11 @@ def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS) -> DataFr
             m = scored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
             results.append(m.select(*keys, F.lit(set_name).alias("feature_set"), F.lit(preset).alias("preset"),
                                     "mae", "rmse", "r2"))
+    for preset in tree_presets:
+        scored = boosted_tree_demand(daily, spark, preset, keys).filter(F.col("split") == "test")
+        m = scored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
+        results.append(m.select(*keys, F.lit("tree").alias("feature_set"), F.lit(preset).alias("preset"),
+                                "mae", "rmse", "r2"))
     all_metrics = results[0]
     for r in results[1:]:
         all_metrics = all_metrics.unionByName(r)
