@@ -30,16 +30,18 @@ def build_session(master: str | None = None, app: str = "railcast", conf: dict |
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder.
 
-    Jobs that must cut lineage or keep state write below this folder, so the
-    data survives the loss of any executor.  The setting is read from the
-    session; it must be configured by whoever runs the job.
+    Jobs that cut lineage or keep state write below this folder, so their
+    data survives the loss of any executor.  It is ``spark.checkpoint.dir``
+    (or the context's checkpoint folder) when the session names one; otherwise a folder below the session's
+    warehouse location (shared storage on a cluster) is registered as the
+    checkpoint folder.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_railcast_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
