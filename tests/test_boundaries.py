@@ -269,3 +269,17 @@ def test_holt_winters_tracks_a_seasonal_series():
         assert np.max(np.abs(fc - future)) < 0.1 * y.mean()
     z = models.box_cox(y, 0.5)
     assert np.allclose(models.inverse_box_cox(z, 0.5), y)
+
+
+def test_refresh_is_idempotent(spark, small_dir):
+    from railcast.plans.refresh import refresh
+    from railcast.session import scratch_path
+    from railcast.sources.tables import RailTables
+
+    tables = RailTables(spark, small_dir)
+    root = scratch_path(spark, "refresh-test")
+    first = sorted(map(tuple, refresh(tables, tables.report_cells, root, overlay=True).collect()))
+    again = sorted(map(tuple, refresh(tables, tables.report_cells, root, overlay=True).collect()))
+    assert first and first == again
+    tickets = spark.read.parquet(os.path.join(root, "tickets"))
+    assert tickets.count() == tickets.select("ticket_number").distinct().count()
