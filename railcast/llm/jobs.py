@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import language, neighbours, packing, repeats, token_counts, url_rules
+from railcast.llm import language, near_duplicates, neighbours, packing, repeats, token_counts, url_rules
 from railcast.llm.frames import read_table, remainder_of_id
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -51,3 +51,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeats.remove_repeats(docs, 20, rejoin=True)
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, at 85 percent overlap of five-word runs."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), percent=85)
