@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import language, near_duplicates, neighbours, packing, repeats, token_counts, url_rules
+from railcast.llm import decontamination, language, language_model, near_duplicates, neighbours, packing, quality, repeats, token_counts, url_rules
 from railcast.llm.frames import read_table, remainder_of_id
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -56,3 +56,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, at 85 percent overlap of five-word runs."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain most of a benchmark item."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade of every document, learned from ratings: 0 toxic, 1 poor, 2 good."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    rated = docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    return quality.grade_documents(docs, quality.learn_quality(rated))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    rows = docs.select("doc_id", (remainder_of_id("doc_id", 7) == 2).alias("held_out"), "text")
+    return language_model.score_texts(rows, rows.filter("not held_out"))

@@ -94,8 +94,9 @@ def predict_language(rows: DataFrame, profiles: dict[str, np.ndarray], text_colu
     """Add ``lang_pred`` and ``score`` (the cosine, 0 to 1) to every row.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text
-    when no language was learned.
+    when no language was learned.  Columns of these two names are replaced.
     """
+    rows = rows.drop("lang_pred", "score")
     names = [*profiles, UNKNOWN]
     matrix = np.array(list(profiles.values())).reshape(-1, DIMENSIONS).astype(np.float32)
 
