@@ -13,6 +13,8 @@ and a passage that very many documents share counts once per block.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from railcast.llm.frames import store
 from railcast.llm.words import WordBatch, row_of, run_hashes, text_chunks, word_batches
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
 
 
@@ -60,17 +62,26 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(LAST).to_numpy(zero_copy_only=False)
 
 
-def _passages(column: pa.Array, span: int) -> tuple[WordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a block and, sorted by hash, its passages: first words, hashes, and which is the first of its kind."""
-    size = max(1, sum(len(data) for _, data, _ in text_chunks(column, LAST >> 1)))
-    words = next(word_batches(column, limit=size))
-    hashes = run_hashes(words.hashes, span)
-    owner = row_of(words.bounds)
+@dataclass
+class Passages:
+    """Words of a block, and its passages sorted by hash."""
+
+    parts: list[WordBatch]
+    owner: np.ndarray  # row of each word
+    starts: np.ndarray  # first word of each passage
+    hashes: np.ndarray
+    first: np.ndarray  # whether it is the first of its kind in the block
+
+
+def _passages(column: pa.Array, span: int) -> Passages:
+    parts = list(word_batches(column))
+    hashes = run_hashes(np.concatenate([part.hashes for part in parts]), span)
+    owner = np.concatenate([part.first + row_of(part.bounds) for part in parts])
     starts = np.flatnonzero(owner[: len(hashes)] == owner[span - 1 :]) if len(hashes) else np.zeros(0, np.int64)
     hashes = hashes[starts]
     order = np.argsort(hashes, kind="stable")
     hashes = hashes[order]
-    return words, owner, starts[order], hashes, np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
+    return Passages(parts, owner, starts[order], hashes, np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -128,9 +139,9 @@ def remove_repeats(
                 table = _read(payload.as_buffer())
                 column = table[text_column].combine_chunks()
                 if not column.null_count == len(column):
-                    _, owner, starts, hashes, first = _passages(column, span)
-                    hashes = hashes[first]
-                    ids = _ids(table[id_column].combine_chunks())[owner[starts[first]]]
+                    found = _passages(column, span)
+                    hashes = found.hashes[found.first]
+                    ids = _ids(table[id_column].combine_chunks())[found.owner[found.starts[found.first]]]
                     cuts = _cuts(hashes, shards)
                     full = np.flatnonzero(np.diff(cuts))
                     for at in range(0, len(full), 64):
@@ -161,25 +172,26 @@ def remove_repeats(
             return None
         table = _read(stored["payload"][0].as_buffer())
         column = table[text_column].combine_chunks()
-        words, owner, starts, hashes, first = _passages(column, span)
-        cuts = _cuts(hashes[first], shards)
+        found = _passages(column, span)
+        cuts = _cuts(found.hashes[found.first], shards)
         later = np.zeros(cuts[-1], bool)
         for shard, bits in zip(answers["shard"].to_pylist(), answers["later"]):
             a, b = cuts[shard], cuts[shard + 1]
             later[a:b] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=b - a)
-        repeats = ~first
-        repeats[first] = later
-        edges = np.zeros(len(owner) + 1, np.int32)
-        edges[starts[repeats]] += 1
-        edges[starts[repeats] + span] -= 1
+        repeats = ~found.first
+        repeats[found.first] = later
+        edges = np.zeros(len(found.owner) + 1, np.int32)
+        edges[found.starts[repeats]] += 1
+        edges[found.starts[repeats] + span] -= 1
         removed = np.cumsum(edges[:-1]) > 0
         rows = len(column)
-        n_removed = np.bincount(owner[removed], minlength=rows).astype(np.int64)
-        text = _kept_text(words, removed)
+        n_words, n_removed = (np.bincount(x, minlength=rows).astype(np.int64) for x in (found.owner, found.owner[removed]))
+        each = np.split(removed, np.cumsum([len(part.hashes) for part in found.parts])[:-1])
+        text = pa.concat_arrays([_kept_text(part, gone) for part, gone in zip(found.parts, each)])
         untouched = column.is_null() if rejoin else pc.or_(column.is_null(), pa.array(n_removed == 0))
         text = pc.if_else(untouched, column, text)
         columns = {name: text if name == text_column else table[name] for name in table.column_names}
-        return pa.table(columns | {"n_words": np.diff(words.bounds), "n_removed": n_removed})
+        return pa.table(columns | {"n_words": n_words, "n_removed": n_removed})
 
     sent = blocks.mapInArrow(send, "shard int, block long, hashes binary, ids binary")
     answers = sent.groupBy("shard").applyInArrow(judge, "block long, shard int, later binary")
