@@ -29,7 +29,7 @@ class HashLookup:
         if self.count > 0.45 * len(self.keys):
             old = self.keys != 0
             keys, values = np.r_[self.keys[old], keys], np.r_[self.values[old], values]
-            self._allot(int(np.ceil(np.log2(self.count / 0.2))))
+            self._allot(int(np.ceil(np.log2(self.count / 0.3))))
         at, probes = self._home(keys), 0
         while len(keys):
             probes += 1

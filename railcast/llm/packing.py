@@ -31,43 +31,48 @@ KNOWN_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that treats space-separated words one by one."""
+    """Token ids of texts, word by word.
+
+    It serves tokenizers that lower-case the text, drop white space and never
+    join letters or digits with other characters (contractions excepted), so
+    that the ids of a text are those of its parts.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        special = [i for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special]
-        self.mark = special[0] if special else None
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.mark = next((i for i, token in added.items() if token.special), None)
+        self.whole = tuple(token.content for token in added.values())
         self.forget()
 
     def forget(self) -> None:
         self.known = HashLookup()
         self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; they are encoded as one text with a special token between them."""
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and their number for each; words are encoded as one text with marks between."""
         if self.mark is not None:
-            between = f" {self.tokenizer.id_to_token(self.mark)} "
-            ids = np.array(self.tokenizer.encode(between.join(words), add_special_tokens=False).ids, np.uint32)
+            text = f" {self.tokenizer.id_to_token(self.mark)} ".join(words)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(ids == self.mark)
             if len(cuts) == len(words) - 1:
-                return [part[part != self.mark] for part in np.split(ids, cuts)]
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+                return ids[ids != self.mark], np.diff(np.r_[-1, cuts, len(ids)]) - 1
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array(sum(each, []), np.uint32), np.fromiter(map(len, each), np.int64, len(each))
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        parts = []
-        for at in range(0, len(words), 500):
-            parts += self._encode(words[at : at + 500])
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        ids, sizes = zip(*(self._encode(words[at : at + 500]) for at in range(0, len(words), 500)))
+        sizes = np.concatenate(sizes)
         self.known.add(keys, np.arange(len(self.sizes), len(self.sizes) + len(keys)))
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
         self.sizes = np.r_[self.sizes, sizes]
-        self.ids = np.concatenate([self.ids, *parts])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def rows(self, column: pa.Array):
         """Yield the token ids of each row in order; null reads as empty."""
-        for batch in word_batches(column, spaces_only=True):
+        for batch in word_batches(column, fold_case=True, cut_symbols=True, whole=self.whole):
             found = self.known.find(batch.hashes)
             if (found < 0).any():
                 if len(self.sizes) > KNOWN_WORDS:

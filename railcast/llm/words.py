@@ -21,6 +21,10 @@ _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
+_KIND = np.zeros(256, np.uint8)  # 1: ASCII letters and digits, 2: other printable ASCII but the apostrophe
+_KIND[0x21:0x7F] = 2
+_KIND[[*range(48, 58), *range(65, 91), *range(97, 123)]] = 1
+_KIND[0x27] = 0
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -90,13 +94,19 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
 
 
 def word_batches(
-    column: pa.Array, fold_case: bool = False, spaces_only: bool = False, limit: int = CHUNK_BYTES
+    column: pa.Array,
+    fold_case: bool = False,
+    spaces_only: bool = False,
+    cut_symbols: bool = False,
+    whole: tuple[str, ...] = (),
+    limit: int = CHUNK_BYTES,
 ) -> Iterator[WordBatch]:
     """Hash every word of every row.
 
     ``fold_case`` makes A-Z equal to a-z; with ``spaces_only`` the control characters belong to the words.
+    With ``cut_symbols`` words also end where ASCII letters or digits meet other ASCII characters (the apostrophe
+    excepted).  Where a text near by holds one of the strings ``whole``, in any case, neither is done.
     """
-    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
     for first, data, offsets in text_chunks(column, limit):
         size = len(data)
         if not size:
@@ -104,6 +114,8 @@ def word_batches(
             yield WordBatch(first, data, none, none, none.astype(np.uint64), np.zeros(len(offsets), np.int64), offsets)
             continue
         _grow_powers(size + 1)
+        plain = whole and any(mark.lower().encode() in data.tobytes().lower() for mark in whole)
+        values = _FOLDED_VALUES if fold_case and not plain else _BYTE_VALUES
         gap = data == 0x20
         if not spaces_only:
             gap |= (data >= 0x09) & (data <= 0x0D)
@@ -113,6 +125,11 @@ def word_batches(
         begin[inner] = ~gap[inner]
         finish[:-1] &= gap[1:]
         finish[inner - 1] = ~gap[inner - 1]
+        if cut_symbols and not plain:
+            kind = _KIND[data]
+            cut = (kind[1:] + kind[:-1] == 3) & (kind[1:] != 0) & (kind[:-1] != 0)
+            begin[1:] |= cut
+            finish[:-1] |= cut
         starts, ends = np.flatnonzero(begin), np.flatnonzero(finish) + 1
         total = np.zeros(size + 1, np.uint64)
         np.cumsum(values[data] * _powers[:size], out=total[1:])
