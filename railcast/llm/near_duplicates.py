@@ -112,11 +112,15 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _close_pairs(least: float):
-    """Compare the signatures of each tile; input is sorted by bucket and tile."""
+    """Compare the signatures of each tile; input is sorted by bucket and tile.
+
+    A pair that shares several buckets is reported by the first one only.
+    """
 
     def compare(rows: pa.Table):
         ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         values = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[:, : rows["band"][0].as_py()]
         left = np.flatnonzero(rows["tile"].to_numpy() == rows["first"][0].as_py())
         right = np.flatnonzero(rows["tile"].to_numpy() == rows["second"][0].as_py())
         for at in range(0, len(left), 32):
@@ -124,7 +128,10 @@ def _close_pairs(least: float):
             same = (values[some][:, None] == values[right]).mean(axis=2)
             near = ((same - 1 / 256) / (1 - 1 / 256) >= least) & (component[some][:, None] != component[right])
             x, y = np.nonzero(near)
-            yield np.minimum(ids[some[x]], ids[right[y]]), np.maximum(ids[some[x]], ids[right[y]])
+            x, y = some[x], right[y]
+            first = ~(bands[x] == bands[y]).any(axis=1)
+            x, y = ids[x[first]], ids[y[first]]
+            yield np.minimum(x, y), np.maximum(x, y)
 
     def stream(batches):
         held: pa.Table | None = None
@@ -176,7 +183,7 @@ def near_duplicates(
     prints = ["print_a", "print_b", "n_shingles"]
     copies = linkable.groupBy(*prints).agg(F.min("doc_id").alias("original"))
     originals = linkable.join(copies, prints).select("doc_id", "original", "bands")
-    banded = originals.filter("doc_id = original").select("doc_id", F.explode("bands").alias("key"))
+    banded = originals.filter("doc_id = original").select("doc_id", F.posexplode("bands").alias("band", "key"))
     buckets = banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
     members = store(banded.join(buckets.filter("members > 1"), "key"), "buckets")
 
@@ -187,7 +194,7 @@ def near_duplicates(
     found = components(links)
 
     placed = members.join(found, members.doc_id == found.node, "left").select(
-        "key", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")
+        "key", "band", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")
     )
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     tiles = F.ceil(F.col("members") / TILE).cast("int")
@@ -196,11 +203,11 @@ def near_duplicates(
         placed.join(split.filter("low != high").select("key"), "key")
         .withColumn("tiles", tiles)
         .withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"))
-        .select("key", "doc_id", "component", "tile", other)
+        .select("key", "band", "doc_id", "component", "tile", other)
         .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
     )
-    signed = tiled.join(linkable.select("doc_id", "signature"), "doc_id").select(
-        "key", "first", "second", "tile", "doc_id", "component", "signature"
+    signed = tiled.join(linkable.select("doc_id", "signature", "bands"), "doc_id").select(
+        "key", "band", "first", "second", "tile", "doc_id", "component", "signature", "bands"
     )
     share = percent / 100
     least = share - DEVIATIONS * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
