@@ -182,14 +182,16 @@ def weekday_distribution(daily: DataFrame) -> DataFrame:
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = days.join(stats, ["corridor_name", "weekday"]).groupBy("corridor_name", "weekday").agg(
+    same = F.expr("l.corridor_name <=> r.corridor_name AND l.weekday = r.weekday")  # trains off all corridors count too
+    spread = stats.select("corridor_name", "weekday", "q1", "q3", "iqr").alias("r")
+    whiskers = days.alias("l").join(spread, same).groupBy("l.corridor_name", "l.weekday").agg(
         F.min(F.when(F.col("x") >= lo, F.col("x"))).alias("lower_whisker"),
         F.max(F.when(F.col("x") <= hi, F.col("x"))).alias("upper_whisker"),
         F.count(F.when((F.col("x") < lo) | (F.col("x") > hi), 1)).alias("_out"),
     )
-    joined = stats.join(whiskers, ["corridor_name", "weekday"])
+    joined = stats.alias("l").join(whiskers.alias("r"), same)
     return joined.select(
-        "corridor_name", "weekday", "days", "q1", "median", "q3", "lower_whisker", "upper_whisker",
+        "l.corridor_name", "l.weekday", "days", "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.col("_out").alias("outliers"),
     )
 

@@ -312,8 +312,11 @@ def _occupancy_aggs() -> list[Column]:
     ]
 
 
-LEAD_HOURS_SQL = ("(unix_timestamp(CAST(departure_date AS TIMESTAMP)) "
-                  "- unix_timestamp(CAST(operation_date_time AS TIMESTAMP))) / 3600.0")
+# Hours between two naive timestamps, whatever the session's time zone.
+LEAD_HOURS_SQL = ("(datediff(CAST(departure_date AS DATE), CAST(operation_date_time AS DATE)) * 24.0"
+                  " + hour(departure_date) - hour(operation_date_time)"
+                  " + (minute(departure_date) - minute(operation_date_time)) / 60.0"
+                  " + (second(departure_date) - second(operation_date_time)) / 3600.0)")
 
 
 def _lead_bucket_sql() -> str:
@@ -605,23 +608,29 @@ def latest_quota(snapshots: DataFrame, date_from=None, date_to=None) -> DataFram
 
 
 def _offer_rows(tables: RailTables, date_from, date_to) -> DataFrame:
-    """Offer x class with route, OD counts, revenue and quota: the mart's OD grain."""
-    offer = with_route(offer_by_class(train_offer(tables, date_from, date_to)), tables.corridor_ods)
-    metrics = od_ticket_metrics(tables, date_from, date_to)
-    rows = offer.join(metrics, list(GROUP_KEYS), "left")
+    """Offer x class with route, OD counts, revenue and quota: the mart's OD grain.
+
+    An OD of one train can board on two dates (before and after midnight).  It
+    is one offer row, with the larger of the two dates' quotas, so that its
+    tickets count once.
+    """
+    offer = offer_by_class(train_offer(tables, date_from, date_to))
     quota = latest_quota(tables.occupancy_snapshots, date_from, date_to)
     quota = quota.groupBy(
         F.col("date").alias("_q_date"), F.col("od").alias("_q_od"),
         pad_train("train_number").alias("_q_train"), F.col("class").alias("_q_class"),
     ).agg(F.max("quota").alias("quota"))
-    return rows.join(
+    with_quota = offer.join(
         quota,
         (F.col("od_departure_date_short") == F.col("_q_date"))
         & (F.col("od") == F.col("_q_od"))
         & (F.col("train_number") == F.col("_q_train"))
         & (F.col("class") == F.col("_q_class")),
         "left",
-    ).drop("_q_date", "_q_od", "_q_train", "_q_class")
+    )
+    rows = with_quota.groupBy(*GROUP_KEYS, "train_time", "composition").agg(F.max("quota").alias("quota"))
+    metrics = od_ticket_metrics(tables, date_from, date_to)
+    return with_route(rows, tables.corridor_ods).join(metrics, list(GROUP_KEYS), "left")
 
 
 def _quota_aggs() -> list[Column]:

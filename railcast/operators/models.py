@@ -105,7 +105,7 @@ def linear_demand_model(daily: DataFrame, spark: SparkSession, e: float = series
                         feature_names=None, keys=KEYS) -> DataFrame:
     """Least squares on price-adjusted passengers per series, predicted back at actual prices."""
     matrix = features.linear_feature_matrix(daily, spark, keys)
-    names = [n for n in (feature_names or features.LINEAR_FEATURES) if n in matrix.columns]
+    names = list(feature_names or features.input_names(matrix, keys))
     rows = series.with_split(matrix, keys).withColumn(
         "adjusted", series.price_adjust(F.col("passengers"), F.col("price_ratio"), e)
     ).filter(F.col("price_ratio").isNotNull())
@@ -156,9 +156,11 @@ def feature_contributions(rows: DataFrame, coefficients: DataFrame, feature_name
 
 
 def tree_training_rows(daily: DataFrame, spark: SparkSession, keys=KEYS) -> DataFrame:
-    matrix = features.tree_feature_matrix(daily, spark, keys)
-    aligned = features.align_features(matrix, features.TREE_FEATURES, keep=(*keys, DATE, "passengers"))
-    aligned = aligned.fillna(0.0, subset=[n for n in features.TREE_FEATURES if n not in ("rolling6", "price_ratio")])
+    """Days usable for fitting with all inputs the data offer; what is not known yet (first lags) is 0."""
+    matrix = features.tree_feature_matrix(daily, spark, keys, past_only=True)
+    names = features.input_names(matrix, keys)
+    aligned = features.align_features(matrix, names, keep=(*keys, DATE, "passengers"))
+    aligned = aligned.fillna(0.0, subset=[n for n in names if n not in ("rolling6", "price_ratio")])
     usable = aligned.filter(F.col("passengers").isNotNull() & F.col("rolling6").isNotNull() & F.col("price_ratio").isNotNull())
     return series.with_split(usable, keys).withColumn(
         "corridor_key", F.coalesce(F.col(keys[0]).cast("string"), F.lit("unknown"))
@@ -181,7 +183,7 @@ def _scored(predicted: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def fit_tree_model(rows: DataFrame, regressor, feature_names=None) -> PipelineModel:
-    names = list(feature_names or features.TREE_FEATURES)
+    names = list(feature_names or features.input_names(rows))
     train = rows.filter(F.col("split") == "train").withColumn("label", F.col("passengers").cast("double"))
     return _tree_pipeline(regressor, names).fit(train)
 
@@ -199,9 +201,9 @@ def boosted_tree_demand(daily: DataFrame, spark: SparkSession, preset: str = "fi
     return _scored(model.transform(rows), keys).withColumn("preset", F.lit(preset))
 
 
-def tree_importances(model: PipelineModel, feature_names=None) -> list[tuple[str, float]]:
+def tree_importances(model: PipelineModel, feature_names) -> list[tuple[str, float]]:
     """Gain importances of a fitted tree pipeline, one per input feature (corridor indicators excluded)."""
-    names = list(feature_names or features.TREE_FEATURES)
+    names = list(feature_names)
     imp = model.stages[-1].featureImportances.toArray()
     return [(n, float(imp[i])) for i, n in enumerate(names)]
 
@@ -210,7 +212,7 @@ def tree_feature_ranking(daily: DataFrame, spark: SparkSession, preset: str = "f
     """Tree features ranked by the gain importance of a boosted model fitted on all corridors."""
     rows = tree_training_rows(daily, spark)
     model = fit_tree_model(rows, GBTRegressor(labelCol="label", lossType="squared", seed=42, **BOOSTING_PRESETS[preset]))
-    ranked = sorted(tree_importances(model), key=lambda kv: (-kv[1], kv[0]))
+    ranked = sorted(tree_importances(model, features.input_names(rows)), key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame(
         [(name, weight, i + 1, "boosted_trees") for i, (name, weight) in enumerate(ranked)],
         "feature string, weight double, rank int, model string",
@@ -544,15 +546,15 @@ def hierarchical_forecast(segments: DataFrame, keys=KEYS) -> DataFrame:
 RIDGE_PRESETS = {"ols": 0.0, "ridge_1": 1.0, "ridge_10": 10.0}
 
 
-def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_presets=()) -> DataFrame:
+def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_presets=("final",)) -> DataFrame:
     """Score each feature set x preset on the chronological hold-out; flag the best R2 per series.
 
     Linear feature sets (calendar, linear) run with three ridge presets;
-    ``tree_presets`` (e.g. ('final',)) adds pooled boosted-tree models on the
-    tree features, scored on the same hold-out.
+    ``tree_presets`` are pooled boosted-tree models on the tree features, scored
+    on the same hold-out.
     """
     linear = series.with_split(features.linear_feature_matrix(daily, spark, keys), keys)
-    linear_names = [n for n in features.LINEAR_FEATURES if n in linear.columns]
+    linear_names = features.input_names(linear, keys)
     cal = series.with_split(calendar_rows(daily, keys), keys)
     sets = {"calendar": (cal, CALENDAR_FEATURES), "linear": (linear, linear_names)}
     results = []

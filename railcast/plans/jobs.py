@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railcast.functions import calendar
 from railcast.functions import tickets as ticket_fns
 from railcast.operators import demand, evaluation, features, mart, series
+from railcast.session import stored
 from railcast.sources.tables import RailTables
 
 
@@ -214,11 +215,11 @@ def sequence_windows(spark: SparkSession, path: str) -> DataFrame:
 # --- features ------------------------------------------------------------------
 
 def day_category_dummies(spark: SparkSession, path: str) -> DataFrame:
-    return features.day_category_dummies(daily_demand(spark, path))
+    return features.day_category_dummies(stored(daily_demand(spark, path), "daily"))
 
 
 def service_weighted_dummies(spark: SparkSession, path: str) -> DataFrame:
-    return features.service_weighted_dummies(daily_demand(spark, path))
+    return features.service_weighted_dummies(stored(daily_demand(spark, path), "daily"))
 
 
 def fold_unseen_categories(spark: SparkSession, path: str) -> DataFrame:
@@ -230,7 +231,7 @@ def training_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def linear_feature_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return features.linear_feature_matrix(daily_demand(spark, path), spark)
+    return features.linear_feature_matrix(stored(daily_demand(spark, path), "daily"), spark)
 
 
 def arimax_exogenous_features(spark: SparkSession, path: str) -> DataFrame:
@@ -238,12 +239,12 @@ def arimax_exogenous_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tree_feature_matrix(spark: SparkSession, path: str) -> DataFrame:
-    return features.tree_feature_matrix(daily_demand(spark, path), spark)
+    return features.tree_feature_matrix(stored(daily_demand(spark, path), "daily"), spark)
 
 
 def align_feature_columns(spark: SparkSession, path: str) -> DataFrame:
-    matrix = features.tree_feature_matrix(daily_demand(spark, path), spark)
-    return features.align_features(matrix, features.TREE_FEATURES, keep=("corridor_name", series.DATE))
+    matrix = features.tree_feature_matrix(stored(daily_demand(spark, path), "daily"), spark)
+    return features.align_features(matrix, features.STORED_FEATURES, keep=("corridor_name", series.DATE))
 
 
 def sequence_features(spark: SparkSession, path: str) -> DataFrame:

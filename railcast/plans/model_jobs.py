@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.operators import demand, diagnostics, evaluation, features, models, series
-from railcast.session import scratch_path
+from railcast.session import scratch_path, stored
 from railcast.sources.tables import RailTables
 
 
@@ -19,6 +19,11 @@ def _daily(spark: SparkSession, path: str) -> DataFrame:
     return demand.daily_demand(RailTables(spark, path))
 
 
+def _stored_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The daily series built once; learning levels, fitting and scoring then read its few rows."""
+    return stored(_daily(spark, path), "daily")
+
+
 def autocorrelation(spark: SparkSession, path: str) -> DataFrame:
     return diagnostics.autocorrelation(_daily(spark, path))
 
@@ -57,20 +62,20 @@ def price_elasticity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def linear_demand_model(spark: SparkSession, path: str) -> DataFrame:
-    return models.linear_demand_model(_daily(spark, path), spark)
+    return models.linear_demand_model(_stored_daily(spark, path), spark)
 
 
 def _linear_fit(spark: SparkSession, path: str):
-    daily = _daily(spark, path)
+    daily = _stored_daily(spark, path)
     matrix = series.with_split(features.linear_feature_matrix(daily, spark), series.KEYS)
-    names = [n for n in features.LINEAR_FEATURES if n in matrix.columns]
+    names = features.input_names(matrix)
     return matrix, names, models.fit_linear_per_series(matrix, names, "passengers")
 
 
 def feature_ranking(spark: SparkSession, path: str, model: str = "linear") -> DataFrame:
     """Features ranked by |coefficient| per corridor (linear) or by boosted-tree gain (``model='boosted'``)."""
     if model == "boosted":
-        return models.tree_feature_ranking(_daily(spark, path), spark)
+        return models.tree_feature_ranking(_stored_daily(spark, path), spark)
     _, _, coef = _linear_fit(spark, path)
     return models.feature_ranking(coef).withColumn("model", F.lit("linear"))
 
@@ -81,28 +86,28 @@ def feature_contributions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def holt_winters_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return models.holt_winters_forecast(_daily(spark, path))
+    return models.holt_winters_forecast(_stored_daily(spark, path))
 
 
 def price_corrected_forecast(spark: SparkSession, path: str) -> DataFrame:
-    daily = _daily(spark, path)
+    daily = _stored_daily(spark, path)
     return models.price_corrected_forecast(models.holt_winters_forecast(daily), daily)
 
 
 def sarima_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return models.sarima_forecast(_daily(spark, path))
+    return models.sarima_forecast(_stored_daily(spark, path))
 
 
 def arimax_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return models.arimax_forecast(_daily(spark, path))
+    return models.arimax_forecast(_stored_daily(spark, path))
 
 
 def random_forest_demand(spark: SparkSession, path: str) -> DataFrame:
-    return models.random_forest_demand(_daily(spark, path), spark)
+    return models.random_forest_demand(_stored_daily(spark, path), spark)
 
 
 def boosted_tree_demand(spark: SparkSession, path: str) -> DataFrame:
-    return models.boosted_tree_demand(_daily(spark, path), spark, "final")
+    return models.boosted_tree_demand(_stored_daily(spark, path), spark, "final")
 
 
 def hierarchical_forecast(spark: SparkSession, path: str) -> DataFrame:
@@ -111,14 +116,14 @@ def hierarchical_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, path: str) -> DataFrame:
-    return models.model_comparison(_daily(spark, path), spark)
+    return models.model_comparison(_stored_daily(spark, path), spark)
 
 
 def model_store_roundtrip(spark: SparkSession, path: str) -> DataFrame:
     """Fit a pipeline on the tree features, store it with its feature list, reload and rescore."""
-    rows = models.tree_training_rows(_daily(spark, path), spark).withColumn(
+    rows = models.tree_training_rows(_stored_daily(spark, path), spark).withColumn(
         "label", F.col("passengers").cast("double"))
-    names = list(features.TREE_FEATURES)
+    names = features.input_names(rows)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
                                 LinearRegression(labelCol="label", regParam=0.0)])
     model = pipeline.fit(rows.filter(F.col("split") == "train"))
@@ -134,4 +139,4 @@ def model_store_roundtrip(spark: SparkSession, path: str) -> DataFrame:
 
 def forecast_all_corridors(spark: SparkSession, path: str) -> DataFrame:
     store = scratch_path(spark, "weekly-forecast")
-    return models.forecast_all_corridors(_daily(spark, path), os.path.join(store, "published"))["forecast"]
+    return models.forecast_all_corridors(_stored_daily(spark, path), os.path.join(store, "published"))["forecast"]

@@ -221,14 +221,15 @@ DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 
 def parse_minute(col: Column) -> Column:
     """Timestamp text to a minute-truncated naive timestamp; NULL when not in the expected form."""
-    minute = F.try_to_timestamp(F.substring(col, 1, 16), F.lit("yyyy-MM-dd HH:mm"))
-    return F.when(col.rlike(TIMESTAMP_TEXT), minute.cast("timestamp_ntz"))
+    exists = F.substring(col, 1, 19).try_cast("timestamp_ntz").isNotNull()
+    minute = F.concat(F.substring(col, 1, 16), F.lit(":00")).try_cast("timestamp_ntz")
+    return F.when(col.rlike(TIMESTAMP_TEXT) & exists, minute)
 
 
 def parse_day(col: Column) -> Column:
     """Date text (a time part is dropped) to a date; NULL when not in the expected form."""
-    day = F.try_to_timestamp(F.substring(col, 1, 10), F.lit("yyyy-MM-dd"))
-    return F.when(col.rlike(DATE_TEXT), F.to_date(day))
+    exists = F.substring(col, 1, 19).try_cast("timestamp_ntz").isNotNull()
+    return F.when(col.rlike(DATE_TEXT) & exists, F.substring(col, 1, 10).try_cast("date"))
 
 
 def parse_money(col: Column) -> Column:

@@ -283,3 +283,48 @@ def test_refresh_is_idempotent(spark, small_dir):
     assert first and first == again
     tickets = spark.read.parquet(os.path.join(root, "tickets"))
     assert tickets.count() == tickets.select("ticket_number").distinct().count()
+
+
+def test_od_boarding_on_both_sides_of_midnight_counts_once(spark, small_dir):
+    from railcast.sources.tables import RailTables
+
+    tables = RailTables(spark, small_dir)
+    sold = tables.tickets.filter("status = 'Sold' AND class = 'Economy' AND validating_time IS NOT NULL")
+    one = sold.orderBy("ticket_number").limit(1).drop("departure_date", "train_number", "ticket_number")
+    boardings = spark.createDataFrame(  # one train leaving at 23:30, the same OD boarding before and after midnight
+        [("N1", "01001", T(2024, 3, 1, 23, 40)), ("N2", "01001", T(2024, 3, 2, 0, 10)), ("N3", "01001", T(2024, 3, 2, 0, 10))],
+        "ticket_number string, train_number string, departure_date timestamp_ntz",
+    )
+    night = tables.with_tables(
+        tickets=boardings.crossJoin(one).select(tables.tickets.columns),
+        timetable=spark.createDataFrame([("01001", "23:30:00")], "train_number string, departure_time string"),
+    )
+    rows = mart.class_capacity_rollup(night, "2024-03-01", "2024-03-01").filter("total_occupancy IS NOT NULL").collect()
+    assert [(r.train_number, r["class"], r.total_occupancy) for r in rows] == [("01001", "Economy", 3)]
+
+
+def test_weekdays_of_trains_off_all_corridors(spark):
+    from railcast.operators.demand import weekday_distribution
+
+    days = spark.createDataFrame(
+        [(None, D(2024, 1, 7), 10), (None, D(2024, 1, 14), 20), ("X", D(2024, 1, 7), 5)],
+        f"corridor_name string, {series.DATE} date, passengers long",
+    )
+    rows = {(r.corridor_name, r.weekday): (r.days, r["median"]) for r in weekday_distribution(days).collect()}
+    assert rows == {(None, 1): (2, 15.0), ("X", 1): (1, 5.0)}
+
+
+def test_times_are_parsed_strictly_in_any_session_zone(spark):
+    texts = ["2024-12-30 12:30:15", "2024-12-30 12:30:75", "2024-02-30 10:00:00", "2024-03-31 02:30:00.25", "30.12.2024", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string")
+    lead = spark.createDataFrame([(T(2024, 3, 31, 4, 0), T(2024, 3, 30, 4, 0))],
+                                 "departure_date timestamp_ntz, operation_date_time timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # its clocks change on 2024-03-31
+    try:
+        rows = df.select("i", reports.parse_minute(F.col("x")).alias("t"), reports.parse_day(F.col("x")).alias("d")).orderBy("i").collect()
+        assert lead.select(mart._lead_bucket()).first()[0] == "24_48h"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.t for r in rows] == [T(2024, 12, 30, 12, 30), None, None, T(2024, 3, 31, 2, 30), None, None]
+    assert [r.d for r in rows] == [D(2024, 12, 30), None, None, D(2024, 3, 31), None, None]
