@@ -188,7 +188,8 @@ def near_duplicates(
     members = store(banded.join(buckets.filter("members > 1"), "key"), "buckets")
 
     wanted = members.select("doc_id").distinct()
-    sets = store(rows.join(wanted, "doc_id").mapInArrow(_full_sets(words), "doc_id long, runs binary"), "sets")
+    # the ids grow with the corpus, so they are never broadcast: the plan is the same at every size
+    sets = store(rows.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets(words), "doc_id long, runs binary"), "sets")
     stars = members.filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = store(_confirm(stars, sets, percent), "links")
     found = components(links)
