@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +29,6 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> Callable:
-    """Turn a function of one Arrow batch into one for ``mapInArrow``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (made := work(batch)) is not None:
-                yield made
-
-    return run
-
-
 def remainder_of_id(id_column: str | Column, parts: int) -> Column:
     """A stable split of rows: ``crc32`` of the id written as text, modulo ``parts``."""
     column = F.col(id_column) if isinstance(id_column, str) else id_column
