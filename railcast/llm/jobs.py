@@ -67,8 +67,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Grade of every document, learned from ratings: 0 toxic, 1 poor, 2 good."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
-    rated = docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
-    return quality.grade_documents(docs, quality.learn_quality(rated))
+    return quality.grade_documents(docs, quality.learn_quality(docs, labels.select("doc_id", grade.alias("grade"))))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railcast.llm.frames import texts
 from railcast.llm.words import word_batches
 
 BITS = 17
@@ -100,20 +101,27 @@ def fit_ordinal(
     return OrdinalModel((strength * values[: 1 << BITS]).astype(np.float32), thresholds(values))
 
 
-def learn_quality(rated: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel | None:
-    """Fit on ``text`` and whole-number ``grade`` (0 is worst); at most ``sample_rows`` rows, picked by hash.
+def learn_quality(
+    docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS, id_column: str = "doc_id", text_column: str = "text"
+) -> OrdinalModel | None:
+    """Fit on the texts of ``docs`` that ``ratings`` gives a whole-number ``grade`` by ``doc_id`` (0 is worst).
 
-    Rows without text or grade are left out.  Without two grades there is nothing to learn: None.
+    At most ``sample_rows`` ratings are used, picked by the hash of their ids;
+    they go to the texts, which are never moved.  Ratings without id, grade or
+    text are left out.  Without two grades there is nothing to learn: None.
     """
-    sample = rated.select("text", F.col("grade").cast("int").alias("grade")).dropna()
-    sample = sample.orderBy(F.xxhash64("text"), "grade").limit(sample_rows)
+    picked = ratings.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("grade").cast("int").alias("grade")).dropna()
+    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample_rows)
+    rated = texts(docs, id_column, text_column).filter("text is not null").join(F.broadcast(picked), "doc_id")
 
     def run(batches):
         for batch in batches:
             slots = [row.tobytes() for row in features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.binary()), batch.column("grade")], ["slots", "grade"])
 
-    table = sample.mapInArrow(run, "slots binary, grade int").toArrow()
+    found = rated.select("text", "grade").mapInArrow(run, "slots binary, grade int")
+    # repeated ids could bring more rows than ratings were picked
+    table = found.orderBy(F.xxhash64("slots"), "grade").limit(sample_rows).toArrow()
     grades = table["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
         return None
@@ -130,7 +138,7 @@ def grade_documents(
     null, gets what the thresholds alone give; without a model every text is
     kept, with null figures.
     """
-    rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].cast("string").alias("text"))
+    rows = texts(docs, id_column, text_column)
     if model is None:
         nothing = F.lit(None).cast("double")
         return rows.select("doc_id", nothing.alias("expected_grade"), nothing.alias("tail_probability"), F.lit(True).alias("kept"))

@@ -152,10 +152,11 @@ def test_grades_of_unseen_texts(spark):
         text[pick.randrange(60)] = text[pick.randrange(60)] = marks[i % 3]
         rows.append((i, " ".join(text), i % 3))
     rated = spark.createDataFrame(rows[:600] + [(None, None, 1), (1, "x", None)], "doc_id long, text string, grade int")
-    model = quality.learn_quality(rated)
+    texts, ratings = rated.select("doc_id", "text"), rated.select("doc_id", "grade")
+    model = quality.learn_quality(texts, ratings)
     found = quality.grade_documents(spark.createDataFrame(rows[600:], "doc_id long, text string, kept int"), model).collect()
     assert np.mean([r.kept == (r.doc_id % 3 > 0) for r in found]) > 0.95
     assert np.mean([round(r.expected_grade) == r.doc_id % 3 for r in found]) > 0.9
     assert quality.grade_documents(frame(spark, {}), model).count() == 8
-    assert quality.learn_quality(rated.limit(0)) is None
+    assert quality.learn_quality(texts, ratings.limit(0)) is None
     assert all(r.kept for r in quality.grade_documents(frame(spark, {}), None).collect())
