@@ -8,22 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# First Gregorian day of each Umm al-Qura Hijri month, as (day, hijri year, hijri month).
-# Covers Jumada al-Ula 1443 (December 2021) to Safar 1447 (July 2025).
-UMM_AL_QURA_MONTH_STARTS = (
-    ("2021-12-05", 1443, 5), ("2022-01-04", 1443, 6), ("2022-02-02", 1443, 7), ("2022-03-04", 1443, 8),
-    ("2022-04-02", 1443, 9), ("2022-05-02", 1443, 10), ("2022-05-31", 1443, 11), ("2022-06-30", 1443, 12),
-    ("2022-07-30", 1444, 1), ("2022-08-28", 1444, 2), ("2022-09-27", 1444, 3), ("2022-10-26", 1444, 4),
-    ("2022-11-25", 1444, 5), ("2022-12-25", 1444, 6), ("2023-01-23", 1444, 7), ("2023-02-21", 1444, 8),
-    ("2023-03-23", 1444, 9), ("2023-04-21", 1444, 10), ("2023-05-21", 1444, 11), ("2023-06-19", 1444, 12),
-    ("2023-07-19", 1445, 1), ("2023-08-17", 1445, 2), ("2023-09-16", 1445, 3), ("2023-10-16", 1445, 4),
-    ("2023-11-15", 1445, 5), ("2023-12-14", 1445, 6), ("2024-01-13", 1445, 7), ("2024-02-11", 1445, 8),
-    ("2024-03-11", 1445, 9), ("2024-04-10", 1445, 10), ("2024-05-09", 1445, 11), ("2024-06-07", 1445, 12),
-    ("2024-07-07", 1446, 1), ("2024-08-05", 1446, 2), ("2024-09-04", 1446, 3), ("2024-10-04", 1446, 4),
-    ("2024-11-03", 1446, 5), ("2024-12-02", 1446, 6), ("2025-01-01", 1446, 7), ("2025-01-31", 1446, 8),
-    ("2025-03-01", 1446, 9), ("2025-03-30", 1446, 10), ("2025-04-29", 1446, 11), ("2025-05-28", 1446, 12),
-    ("2025-06-26", 1447, 1), ("2025-07-26", 1447, 2),
-)
+UMM_AL_QURA_YEARS = range(1300, 1601)  # all years the calendar is defined for: 1882 to 2174
 RAMADAN = 9
 DHU_AL_HIJJA = 12
 NO_TAG = "None"
@@ -49,16 +34,28 @@ def with_calendar_parts(df: DataFrame, date_col: str, cap: int = 365) -> DataFra
     )
 
 
-def hijri_days(spark: SparkSession, month_starts=UMM_AL_QURA_MONTH_STARTS) -> DataFrame:
-    """One row per Gregorian day covered by the month-start table, with its Hijri date and tag.
+_months: list[tuple] = []
+
+
+def hijri_months(spark: SparkSession) -> list[tuple]:
+    """First day, first day of the next month, year and month of every Umm al-Qura month, from Java's calendar."""
+    if not _months:
+        date_of = spark._jvm.java.time.chrono.HijrahDate.of
+        names = [(year, month) for year in UMM_AL_QURA_YEARS for month in range(1, 13)]
+        days = [date_of(year, month, 1).toEpochDay() for year, month in names]
+        days.append(days[-1] + date_of(*names[-1], 1).lengthOfMonth())
+        starts = [dt.date(1970, 1, 1) + dt.timedelta(days=day) for day in days]
+        _months.extend((start, after, *name) for start, after, name in zip(starts, starts[1:], names))
+    return _months
 
-    The table is expanded month by month with ``sequence``, so it stays a
-    small broadcastable dimension (about 30 rows per month).
+
+def hijri_days(spark: SparkSession) -> DataFrame:
+    """One row per Gregorian day of the Umm al-Qura calendar, with its Hijri date and tag.
+
+    The months are expanded with ``sequence``; their number is fixed, so the
+    result can be broadcast (about 107,000 rows).
     """
-    rows = []
-    for (start, year, month), nxt in zip(month_starts, month_starts[1:]):
-        rows.append((dt.date.fromisoformat(start), dt.date.fromisoformat(nxt[0]), year, month))
-    months = spark.createDataFrame(rows, "start date, next_start date, hijri_year int, hijri_month int")
+    months = spark.createDataFrame(hijri_months(spark), "start date, next_start date, hijri_year int, hijri_month int")
     days = months.select(
         F.explode(F.sequence("start", F.date_sub("next_start", 1))).alias("day"),
         "start", "hijri_year", "hijri_month",
@@ -72,7 +69,7 @@ def hijri_days(spark: SparkSession, month_starts=UMM_AL_QURA_MONTH_STARTS) -> Da
 
 
 def with_hijri(df: DataFrame, date_col: str, spark: SparkSession) -> DataFrame:
-    """Attach hijri_day and hijri_tag ('None' for days outside the table)."""
+    """Attach hijri_day and hijri_tag ('None' for days outside the calendar)."""
     h = F.broadcast(hijri_days(spark).select(F.col("day").alias("_hday"), "hijri_day", F.col("tag").alias("hijri_tag")))
     return (
         df.join(h, F.col(date_col) == F.col("_hday"), "left")
@@ -98,6 +95,22 @@ def fourier_columns(day_of_year: Column, order: int = 5, year_days: float = 365.
     return out
 
 
+# For the reference SQL: first Gregorian day of Umm al-Qura Hijri months, as (day, hijri year, hijri month).
+# Covers Jumada al-Ula 1443 (December 2021) to Safar 1447 (July 2025).
+UMM_AL_QURA_MONTH_STARTS = (
+    ("2021-12-05", 1443, 5), ("2022-01-04", 1443, 6), ("2022-02-02", 1443, 7), ("2022-03-04", 1443, 8),
+    ("2022-04-02", 1443, 9), ("2022-05-02", 1443, 10), ("2022-05-31", 1443, 11), ("2022-06-30", 1443, 12),
+    ("2022-07-30", 1444, 1), ("2022-08-28", 1444, 2), ("2022-09-27", 1444, 3), ("2022-10-26", 1444, 4),
+    ("2022-11-25", 1444, 5), ("2022-12-25", 1444, 6), ("2023-01-23", 1444, 7), ("2023-02-21", 1444, 8),
+    ("2023-03-23", 1444, 9), ("2023-04-21", 1444, 10), ("2023-05-21", 1444, 11), ("2023-06-19", 1444, 12),
+    ("2023-07-19", 1445, 1), ("2023-08-17", 1445, 2), ("2023-09-16", 1445, 3), ("2023-10-16", 1445, 4),
+    ("2023-11-15", 1445, 5), ("2023-12-14", 1445, 6), ("2024-01-13", 1445, 7), ("2024-02-11", 1445, 8),
+    ("2024-03-11", 1445, 9), ("2024-04-10", 1445, 10), ("2024-05-09", 1445, 11), ("2024-06-07", 1445, 12),
+    ("2024-07-07", 1446, 1), ("2024-08-05", 1446, 2), ("2024-09-04", 1446, 3), ("2024-10-04", 1446, 4),
+    ("2024-11-03", 1446, 5), ("2024-12-02", 1446, 6), ("2025-01-01", 1446, 7), ("2025-01-31", 1446, 8),
+    ("2025-03-01", 1446, 9), ("2025-03-30", 1446, 10), ("2025-04-29", 1446, 11), ("2025-05-28", 1446, 12),
+    ("2025-06-26", 1447, 1), ("2025-07-26", 1447, 2),
+)
 HIJRI_DAYS_SQL = "hijri_months(start, hijri_year, hijri_month) AS (VALUES " + ", ".join(
     f"(DATE '{d}', {y}, {m})" for d, y, m in UMM_AL_QURA_MONTH_STARTS
 ) + """),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.tickets import pad_train, padded_timetable, with_service_dates
+from railcast.session import stored
 from railcast.sources import reports
 from railcast.sources.reports import OCCUPANCY, PAYMENTS, TRAIN_LIST
 
@@ -33,11 +34,6 @@ def coerce_ticket_cells(cells: DataFrame) -> DataFrame:
     return rows.select("file", "sheet", "row_no", "ticket_number", "departure_date", "base_price", "validating_time")
 
 
-def quarantine_ticket_rows(cells: DataFrame) -> DataFrame:
-    parsed = reports.parsed_report(cells, TRAIN_LIST)
-    return parsed.select("file", "sheet", "row_no", "clean", "missing")
-
-
 def missing_timetable_trains(tickets: DataFrame, timetable: DataFrame) -> DataFrame:
     """Padded train numbers of tickets with no timetable row, with their ticket-row counts."""
     known = padded_timetable(timetable).select("_train5")
@@ -62,11 +58,15 @@ def first_operation(tickets: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def mark_latest_ticket(tickets: DataFrame, payments: DataFrame) -> DataFrame:
-    """Flag one kept row per ticket: latest departure, then latest first operation, NULLs latest."""
+    """Flag one kept row per ticket: latest departure, then latest first operation, NULLs latest.
+
+    Rows that still tie are ordered by a hash of all their values, so every evaluation keeps the same one.
+    """
     ops = first_operation(tickets, payments).select("ticket_number", "operation_date_time")
     with_ops = tickets.join(ops, "ticket_number", "left")
     w = Window.partitionBy("ticket_number").orderBy(
-        F.col("departure_date").desc_nulls_first(), F.col("operation_date_time").desc_nulls_first()
+        F.col("departure_date").desc_nulls_first(), F.col("operation_date_time").desc_nulls_first(),
+        F.xxhash64(*tickets.columns),
     )
     return with_ops.withColumn("kept", F.row_number().over(w) == 1)
 
@@ -80,9 +80,10 @@ OCCUPANCY_KEY = ("date", "od", "train_number", "class")
 
 
 def keep_highest_reserved(snapshots: DataFrame, keys) -> DataFrame:
-    """One row per key: largest ticket_reserved as a number, then largest quota."""
+    """Rank the rows of each key: largest ticket_reserved as a number, then largest quota, then a hash of all values."""
     w = Window.partitionBy(*keys).orderBy(
-        F.col("ticket_reserved").cast("int").desc_nulls_last(), F.col("quota_configuration").cast("int").desc_nulls_last()
+        F.col("ticket_reserved").cast("int").desc_nulls_last(), F.col("quota_configuration").cast("int").desc_nulls_last(),
+        F.xxhash64(*snapshots.columns),
     )
     return snapshots.withColumn("_rn", F.row_number().over(w))
 
@@ -134,7 +135,8 @@ def ingest_ticket_reports(cells: DataFrame, timetable: DataFrame, payments: Data
     skipped = reports.failed_sheets(parsed).unionByName(no_train.select("file", "sheet", "reason"))
     usable = checked.drop("_train5", "_known").join(skipped.select("file", "sheet"), ["file", "sheet"], "left_anti")
     dated = with_service_dates(usable, timetable)
-    marked = mark_latest_ticket(dated, payments)
+    # ranked once: the table, the extracts, the audit rows and the caller all read the same outcome
+    marked = stored(mark_latest_ticket(dated, payments), "ranked-tickets")
     kept = marked.filter(F.col("kept")).drop("kept")
     dups = marked.filter(~F.col("kept")).drop("kept")
     return IngestOutcome(kept=kept, rejects=rejects, duplicates=dups, skipped_sheets=skipped)
@@ -162,6 +164,7 @@ def ingest_occupancy_reports(cells: DataFrame, load_date, detected: DataFrame |
     skipped = reports.failed_sheets(parsed)
     usable = clean.join(skipped.select("file", "sheet"), ["file", "sheet"], "left_anti")
     ranked = keep_highest_reserved(usable, OCCUPANCY_KEY).withColumn("data_date", F.lit(load_date).cast("date"))
+    ranked = stored(ranked, "ranked-occupancy")
     kept = ranked.filter(F.col("_rn") == 1).drop("_rn")
     dups = ranked.filter(F.col("_rn") > 1).drop("_rn")
     return IngestOutcome(kept=kept, rejects=rejects, duplicates=dups, skipped_sheets=skipped)

@@ -464,6 +464,22 @@ def sarima_forecast(daily: DataFrame, ar_lags=(1, 2, 3, 4, 5, 6, 7), d: int = 1,
     return base.groupBy(*keys).applyInPandas(fit, f"{_key_schema(keys)}, {DATE} date, {SCORED_SCHEMA}")
 
 
+def forecast_arma(u: np.ndarray, coef: np.ndarray, p: int, q: int, steps: int) -> np.ndarray:
+    """Forecasts of an ARMA(p, q) series; ``coef`` is the constant, the p lag weights and the q shock weights.
+
+    Past shocks are what the model left unexplained day by day; future ones are 0.
+    """
+    lags, shocks = coef[1 : 1 + p], coef[1 + p : 1 + p + q]
+    values, errors = [0.0] * p + list(u) + [0.0] * steps, [0.0] * (q + len(u) + steps)
+    for t in range(len(u) + steps):
+        expected = coef[0] + lags @ values[t : t + p][::-1] + shocks @ errors[t : t + q][::-1]
+        if t < len(u):
+            errors[t + q] = u[t] - expected if t >= p else 0.0
+        else:
+            values[t + p] = expected
+    return np.array(values[p + len(u) :])
+
+
 ARIMAX_EXOG_COLUMNS = ("adj_lag_364", "adj_lag_354", "services", "price_ratio")
 
 
@@ -495,12 +511,7 @@ def arimax_forecast(daily: DataFrame, p: int = 7, q: int = 1, e: float = series.
         Xte = np.column_stack([np.ones(len(te)), te[cols].to_numpy(float)])
         err = np.zeros(len(te))
         if res is not None:
-            coef = res[1]
-            hist = list(u)
-            for h in range(len(te)):
-                v = coef[0] + sum(coef[1 + j] * hist[-1 - j] for j in range(p))
-                hist.append(v)
-                err[h] = v
+            err = forecast_arma(u, res[1], p, q, len(te))
         pred_adj = Xte @ beta + err
         ratio = te["_ratio"].to_numpy(float)
         out = pd.DataFrame({DATE: te[DATE].to_numpy(), "split": "test",

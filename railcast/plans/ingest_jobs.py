@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.operators import ingest
-from railcast.session import scratch_path
+from railcast.session import scratch_path, stored
 from railcast.sources import reports, sinks
 from railcast.sources.tables import RailTables
 
@@ -43,7 +43,12 @@ def coerce_ticket_cells(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_ticket_rows(spark: SparkSession, path: str) -> DataFrame:
-    return ingest.quarantine_ticket_rows(_tables(spark, path).report_cells)
+    """Mark clean ticket rows; write the rejects, and the sheets failed for having no clean row, as extracts."""
+    parsed = reports.materialized_report(_tables(spark, path).report_cells, reports.TRAIN_LIST)
+    root = scratch_path(spark, "quarantine")
+    sinks.write_extract(parsed.filter(~F.col("clean")), os.path.join(root, "tickets_rejects"))
+    sinks.write_extract(reports.failed_sheets(parsed), os.path.join(root, "tickets_skipped_sheets"))
+    return parsed.select("file", "sheet", "row_no", "clean", "missing")
 
 
 def missing_timetable_trains(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +63,9 @@ def first_operation_per_ticket(spark: SparkSession, path: str) -> DataFrame:
 
 def dedupe_tickets(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
-    return ingest.dedupe_tickets(t.tickets, t.payments)
+    marked = stored(ingest.dedupe_tickets(t.tickets, t.payments), "marked-tickets")
+    sinks.write_extract(marked.filter(~F.col("kept")), scratch_path(spark, "tickets_duplicates"))
+    return marked
 
 
 def dedupe_occupancy_snapshots(spark: SparkSession, path: str) -> DataFrame:

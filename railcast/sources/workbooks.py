@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import logging
 import re
 import zipfile
 import xml.etree.ElementTree as ET
@@ -25,6 +26,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+ROWS_AT_ONCE = 10_000
 CELL_ROWS_SCHEMA = "file string, sheet string, row_no int, cells array<string>"
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
@@ -101,25 +105,30 @@ def workbook_cells(name: str, content: bytes) -> list[tuple]:
         rows = []
         for sheet_name, path in _sheet_paths(zf):
             root = ET.fromstring(zf.read(path))
+            r_idx = -1
             for row in root.iter(f"{{{NS['m']}}}row"):
-                r_idx = int(row.get("r")) - 1
-                values = {}
+                # positions are optional; without one, a row or cell follows the one before it
+                r_idx = int(row.get("r")) - 1 if row.get("r") else r_idx + 1
+                values, column = {}, -1
                 for cell in row.findall("m:c", NS):
-                    values[_column_index(cell.get("r"))] = _cell_text(cell, strings, date_styles)
+                    column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+                    values[column] = _cell_text(cell, strings, date_styles)
                 width = max(values) + 1 if values else 0
                 rows.append((name, sheet_name, r_idx, [values.get(i) for i in range(width)]))
         return rows
 
 
 def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cell rows of each workbook in turn; one that fails in any way gives a single row with its name only."""
     for batch in batches:
-        out = []
         for name, content in zip(batch["path"], batch["content"]):
             try:
-                out.extend(workbook_cells(name, bytes(content)))
-            except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError):
-                out.append((name, None, None, None))
-        yield pd.DataFrame(out, columns=["file", "sheet", "row_no", "cells"])
+                rows = workbook_cells(name, bytes(content))
+            except Exception as damage:  # damaged files fail in many ways: zip, compression, XML, missing parts
+                log.warning("workbook %s cannot be read: %s", name, damage)
+                rows = [(name, None, None, None)]
+            for at in range(0, len(rows), ROWS_AT_ONCE):
+                yield pd.DataFrame(rows[at : at + ROWS_AT_ONCE], columns=["file", "sheet", "row_no", "cells"])
 
 
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:

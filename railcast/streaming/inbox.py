@@ -2,7 +2,7 @@
 
 Each file in the inbox holds the cell rows of one workbook.  The stream's
 checkpoint remembers which files were processed, so a stop and restart never
-loads a file twice; processed files are moved to an archive folder.  Every
+loads a file twice; once all are loaded they are moved to an archive folder.  Every
 trigger takes all waiting files as one micro-batch, because a load replaces
 whole days and a day's reports must arrive together.  Per batch, payments
 load first (ticket rows read payment times), then tickets, then occupancy.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators import ingest
 from railcast.plans import ingest_jobs
+from railcast.plans.refresh import stored_tables
 from railcast.sources import reports
 from railcast.sources import workbooks as workbooks_source
 from railcast.sources.tables import RailTables
@@ -40,8 +41,7 @@ def process_inbox_batch(batch: DataFrame, batch_id: int, tables: RailTables, tar
 
     pay = ingest.ingest_payment_reports(cells, detected)
     ingest_jobs.load_payment_batch(pay, os.path.join(target, "payments"), extracts, tables.payments)
-    loaded_payments = ingest.fact_columns(pay.kept, tables.payments)
-    payments = tables.payments.unionByName(loaded_payments)
+    payments = stored_tables(tables, target, overlay=True).payments  # with the days that any batch has loaded so far
 
     tick = ingest.ingest_ticket_reports(cells, tables.timetable, payments, detected)
     ingest_jobs.load_ticket_batch(tick, os.path.join(target, "tickets"), extracts, tables.tickets)
@@ -68,21 +68,54 @@ def process_inbox_batch(batch: DataFrame, batch_id: int, tables: RailTables, tar
     cells.unpersist()
 
 
+def _folder(spark: SparkSession, path: str):
+    """A folder's file system and full path; any store that Spark reads will do."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(folder)
+
+
+def waiting_files(spark: SparkSession, inbox: str) -> list[str]:
+    """Files below the inbox, as paths relative to it; hidden files (``_`` or ``.`` first) are not reports."""
+    files, root = _folder(spark, inbox)
+    found, listing = [], files.listFiles(root, True)
+    while listing.hasNext():
+        path = listing.next().getPath()
+        if path.getName()[0] not in "_.":
+            found.append(path.toString().removeprefix(root.toString()).lstrip("/"))
+    return found
+
+
+def retire_files(spark: SparkSession, names: list[str], inbox: str, archive: str) -> None:
+    """Move processed files to a new folder of the archive, keeping their sub-folders."""
+    files, root = _folder(spark, inbox)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    kept = os.path.join(archive, dt.datetime.now().strftime("%Y%m%dT%H%M%S%f"))
+    for name in names:
+        target = path(os.path.join(kept, name))
+        files.mkdirs(target.getParent())
+        if not files.rename(path(root, name), target):
+            raise OSError(f"cannot move {name} from {inbox} to {kept}")
+
+
 def run_inbox_stream(spark: SparkSession, inbox: str, schema, tables: RailTables, target: str, checkpoint: str,
                      archive: str | None = None, load_date=None, workbooks: bool = False) -> DataFrame:
     """Process all workbooks waiting in ``inbox`` and return the log of processed files.
 
     With ``workbooks`` the inbox holds ``.xlsx`` files, decoded in the
     executors; otherwise it holds cell rows already extracted (``schema``).
+    With ``archive`` (on the same file system) the files waiting at the start
+    are moved there after their load is complete; a file that arrives meanwhile
+    is moved by the next run.
     """
+    waiting = waiting_files(spark, inbox) if archive else []
     load_date = load_date or dt.date.today()
     if workbooks:
         reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
     else:
         reader = spark.readStream.schema(schema)
-    reader = reader.option("recursiveFileLookup", "true")
-    if archive:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    # a report is loaded however old its file is
+    reader = reader.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if workbooks:
         cells = reader.load(inbox).select("path", "content").mapInPandas(workbooks_source.decode, CELL_ROWS_SCHEMA)
     else:
@@ -94,4 +127,6 @@ def run_inbox_stream(spark: SparkSession, inbox: str, schema, tables: RailTables
         .start()
     )
     query.awaitTermination()
+    if waiting:
+        retire_files(spark, waiting, inbox, archive)
     return spark.read.parquet(os.path.join(target, "inbox_log")).select(*LOG_COLUMNS)

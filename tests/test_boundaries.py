@@ -9,12 +9,13 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from railcast.functions import tickets as ticket_fns
-from railcast.functions.calendar import hijri_days
+from railcast.functions.calendar import UMM_AL_QURA_MONTH_STARTS, hijri_days, hijri_months
 from railcast.operators import diagnostics, evaluation, ingest, mart, models, series
-from railcast.session import shared_dir
+from railcast.session import scratch_path, shared_dir
 from railcast.sources import reports, sinks
 
 D = dt.date
@@ -130,6 +131,9 @@ def test_hijri_tags(spark):
     assert days[D(2024, 6, 16)] == "dul_hijja_10"
     assert days[D(2025, 3, 1)] == "ramadan_1"
     assert days[D(2024, 1, 1)] == "None"
+    assert days[D(2026, 2, 18)] == "ramadan_1"
+    known = {D.fromisoformat(day): (year, month) for day, year, month in UMM_AL_QURA_MONTH_STARTS}
+    assert known == {start: (year, month) for start, _, year, month in hijri_months(spark) if start in known}
 
 
 def test_error_metrics(spark):
@@ -273,7 +277,6 @@ def test_holt_winters_tracks_a_seasonal_series():
 
 def test_refresh_is_idempotent(spark, small_dir):
     from railcast.plans.refresh import refresh
-    from railcast.session import scratch_path
     from railcast.sources.tables import RailTables
 
     tables = RailTables(spark, small_dir)
@@ -328,3 +331,49 @@ def test_times_are_parsed_strictly_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r.t for r in rows] == [T(2024, 12, 30, 12, 30), None, None, T(2024, 3, 31, 2, 30), None, None]
     assert [r.d for r in rows] == [D(2024, 12, 30), None, None, D(2024, 3, 31), None, None]
+
+
+def test_arma_forecast_uses_the_last_shock():
+    u = np.array([1.0, 0.5, 2.0])
+    assert np.allclose(models.forecast_arma(u, np.array([0.0, 0.5]), 0, 1, 3), [1.0, 0.0, 0.0])
+    assert np.allclose(models.forecast_arma(u, np.array([1.0, 0.5]), 1, 0, 2), [2.0, 2.0])
+
+
+def test_tied_tickets_keep_one_row_each(spark):
+    rows = [(f"t{i % 40}", T(2024, 1, 1), f"sheet{i}") for i in range(200)]
+    tickets = spark.createDataFrame(rows, "ticket_number string, departure_date timestamp_ntz, sheet string")
+    payments = spark.createDataFrame([], "ticket_number string, operation_date_time timestamp_ntz")
+    kept = [
+        {(r.ticket_number, r.sheet) for r in ingest.mark_latest_ticket(tickets.repartition(n), payments).filter("kept").collect()}
+        for n in (1, 7)
+    ]
+    assert len(kept[0]) == 40 and kept[0] == kept[1]
+
+
+def test_last_good_copy_is_served(spark):
+    root = scratch_path(spark, "fallback")
+    source, copies = os.path.join(root, "source"), os.path.join(root, "copies")
+    with pytest.raises(AnalysisException):
+        sinks.read_with_fallback(spark, source, copies)
+    spark.range(5).write.parquet(source)
+    assert sinks.read_with_fallback(spark, source, copies).count() == 5
+    spark.range(7).write.mode("overwrite").parquet(source)
+    assert sinks.read_with_fallback(spark, source, copies).count() == 7
+    damaged = os.path.join(root, "damaged")
+    os.makedirs(damaged)
+    with open(os.path.join(damaged, "part-0.parquet"), "wb") as file:
+        file.write(b"made-up bytes that are not a Parquet file")
+    for broken in (damaged, os.path.join(root, "missing")):
+        assert sinks.read_with_fallback(spark, broken, copies).count() == 7
+
+
+def test_one_large_day_is_written_by_several_tasks(spark):
+    path = scratch_path(spark, "large-day")
+    rows = spark.range(400_000).select(F.lit(T(2024, 1, 1)).alias("at"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        sinks.replace_days(rows.repartition(8), path, "at")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(spark.read.parquet(path).inputFiles()) > 1 and spark.read.parquet(path).count() == 400_000

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zipfile
 
 from railcast.session import shared_dir
 from railcast.sources import reports
-from railcast.sources.workbooks import scan_workbooks
+from railcast.sources.workbooks import scan_workbooks, workbook_cells
 
 CONTENT_TYPES = """<?xml version="1.0" encoding="UTF-8"?>
 <Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">
@@ -73,7 +74,7 @@ def test_workbooks_to_cell_rows(spark):
 
 def test_inbox_stream_reads_workbooks(spark, small_dir):
     from railcast.sources.tables import RailTables
-    from railcast.streaming.inbox import run_inbox_stream
+    from railcast.streaming.inbox import run_inbox_stream, waiting_files
 
     root = os.path.join(shared_dir(spark), f"inbox-xlsx-{uuid.uuid4().hex[:8]}")
     inbox = os.path.join(root, "inbox")
@@ -82,9 +83,27 @@ def test_inbox_stream_reads_workbooks(spark, small_dir):
     # 45656.0 is the Excel serial day of 2024-12-30; the row is made up for the test.
     row = [45656.0, "A-B", "A", "B", "T1", "01001", "Economy"] + ["7"] * 17
     _write_workbook(os.path.join(inbox, "Occupancy_2.xlsx"), labels, row)
+    with open(os.path.join(inbox, "damaged.xlsx"), "wb") as f:
+        f.write(b"made-up bytes that are not a zip archive")
     tables = RailTables(spark, small_dir)
     args = (spark, inbox, None, tables, os.path.join(root, "tables"), os.path.join(root, "checkpoint"))
     log = run_inbox_stream(*args, archive=os.path.join(root, "archive"), workbooks=True).collect()
-    assert [(os.path.basename(r.file), r.kind, r.rows_kept) for r in log] == [("Occupancy_2.xlsx", "occupancy", 1)]
+    assert sorted((os.path.basename(r.file), r.kind, r.rows_kept) for r in log) == [
+        ("Occupancy_2.xlsx", "occupancy", 1), ("damaged.xlsx", "none", 0)]
+    assert waiting_files(spark, inbox) == []
+    archived = waiting_files(spark, os.path.join(root, "archive"))
+    assert sorted(map(os.path.basename, archived)) == ["Occupancy_2.xlsx", "damaged.xlsx"]
     stored = spark.read.parquet(os.path.join(root, "tables", "occupancy_snapshots")).collect()
     assert len(stored) == 1 and stored[0].ticket_reserved == 7
+
+
+def test_cells_without_positions_follow_each_other(tmp_path):
+    path = tmp_path / "book.xlsx"
+    _write_workbook(path, ["a", "b"], ["1", "2"])
+    with zipfile.ZipFile(path) as source:
+        parts = {name: source.read(name).decode() for name in source.namelist()}
+    with zipfile.ZipFile(path, "w") as target:
+        for name, text in parts.items():
+            target.writestr(name, re.sub(r' r="[A-Z]*[0-9]+"', "", text))
+    rows = workbook_cells("book", path.read_bytes())
+    assert rows == [("book", "Report", i, cells) for i, cells in enumerate([["Occupancy report"], ["a", "b"], ["1", "2"]])]
