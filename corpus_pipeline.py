@@ -21,9 +21,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents whose language cannot be told: those without text or without any letter."""
-    found = language.predict_language(docs, language.learn_profiles(docs))
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Reject documents whose language cannot be told: those without text or without any letter.
+
+    All others stay, also where no document has a language label to learn from.
+    """
+    found = language.predict_language(docs, language.learn_profiles(docs), letter_column="has_letter")
+    return found.filter("has_letter").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -90,13 +90,18 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     return dict(sorted(profiles.items()))
 
 
-def predict_language(rows: DataFrame, profiles: dict[str, np.ndarray], text_column: str = "text") -> DataFrame:
+def predict_language(
+    rows: DataFrame, profiles: dict[str, np.ndarray], text_column: str = "text", letter_column: str | None = None
+) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the cosine, 0 to 1) to every row.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text
-    when no language was learned.  Columns of these two names are replaced.
+    when no language was learned; ``letter_column`` names a further column that
+    tells the two apart: whether the text has a letter.  Columns of these names
+    are replaced.
     """
-    rows = rows.drop("lang_pred", "score")
+    flag = [letter_column] if letter_column else []
+    rows = rows.drop("lang_pred", "score", *flag)
     names = [*profiles, UNKNOWN]
     matrix = np.array(list(profiles.values())).reshape(-1, DIMENSIONS).astype(np.float32)
 
@@ -114,9 +119,9 @@ def predict_language(rows: DataFrame, profiles: dict[str, np.ndarray], text_colu
                     pick[row] = int(np.argmax(cosine))
                     score[row] = min(1.0, max(0.0, float(cosine[pick[row]])))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names).take(pa.array(pick)), pa.array(score)],
-                [*batch.schema.names, "lang_pred", "score"],
+                [*batch.columns, pa.array(names).take(pa.array(pick)), pa.array(score), *[pa.array(lettered)] * len(flag)],
+                [*batch.schema.names, "lang_pred", "score", *flag],
             )
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema.fields)
-    return rows.mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return rows.mapInArrow(run, f"{fields}, lang_pred string, score double" + "".join(f", `{name}` boolean" for name in flag))
