@@ -3,16 +3,17 @@
 Which lengths share a sequence is decided on the histogram of lengths, whose
 size is bounded by the sequence length and not by the data.  The configuration
 linear program over it (how often to use each combination of lengths) is solved
-by multiplicative weights: the lengths that are least covered so far carry the
-highest weights, a knapsack dynamic program over them finds the next
-combination, and it is used as often as the rounded-down coverage allows.
-Texts are then dealt to the planned places by their rank among texts of equal
-length.
+by column generation: a knapsack dynamic program over all lengths, weighted by
+the program's dual values, finds combinations that save sequences until none
+can save a noticeable share.  The solution is rounded down, and only what this
+leaves over is packed greedily.  Texts are then dealt to the planned places by
+their rank among texts of equal length.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -26,6 +27,10 @@ from railcast.llm.words import word_batches
 
 PRICED_LENGTHS = 40
 RATE = 0.5
+COLUMNS = 50
+ROUNDS = 1000  # an end for the case that rounding errors keep the program from converging
+SMOOTHING = 0.8
+TOLERANCE = 0.002  # the linear program is solved to within this share of its optimum
 RANKED_AT_ONCE = 200_000
 KNOWN_WORDS = 1_000_000
 
@@ -147,11 +152,8 @@ def _best_combination(lengths: np.ndarray, most: np.ndarray, weights: np.ndarray
     return chosen
 
 
-def plan_sequences(histogram: dict[int, int], limit: int) -> list[tuple[int, dict[int, int]]]:
-    """How often to use which combination of lengths: ``(sequences, {length: texts per sequence})``.
-
-    Every text of the histogram gets exactly one place.
-    """
+def _pack_rest(histogram: dict[int, int], limit: int) -> list[tuple[int, dict[int, int]]]:
+    """Pack greedily: the longest text left, with those that fill its sequence best."""
     left = np.zeros(limit + 1, np.int64)
     for length, count in histogram.items():
         left[length] = count
@@ -181,6 +183,107 @@ def plan_sequences(histogram: dict[int, int], limit: int) -> list[tuple[int, dic
     return plan
 
 
+def _first_basis(lengths: np.ndarray, demand: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """As many combinations as lengths, and their uses: filled from the longest length left, each one uses up a length."""
+    basis, uses = np.zeros((len(lengths), len(lengths))), np.zeros(len(lengths))
+    left, open_ = demand.astype(float), list(range(len(lengths)))
+    sizes = lengths.tolist()
+    for column in range(len(lengths)):
+        room, at = limit, len(open_)
+        while at and room >= sizes[open_[0]]:
+            at = bisect_right(open_, room, 0, at, key=sizes.__getitem__) - 1
+            basis[open_[at], column], room = divmod(room, sizes[open_[at]])
+        used = np.flatnonzero(basis[:, column])
+        times = left[used] / basis[used, column]
+        uses[column] = times.min()
+        left[used] = np.maximum(left[used] - uses[column] * basis[used, column], 0)
+        open_.remove(used[times.argmin()])
+    return basis, uses
+
+
+def _most_valuable(lengths: np.ndarray, values: np.ndarray, limit: int) -> tuple[float, np.ndarray]:
+    """Knapsack dynamic program over all lengths: the largest value that fits into a sequence, and combinations.
+
+    These are the best ones that hold a certain length, for the ``COLUMNS`` lengths where they are worth most.
+    """
+    worth = np.full(limit + 1, -np.inf)
+    worth[lengths] = values
+    best, last = np.zeros(limit + 1), np.zeros(limit + 1, np.int64)
+    for room in range(1, limit + 1):
+        sums = worth[1 : room + 1] + best[room - 1 :: -1] if room > 1 else worth[1:2]
+        pick = int(sums.argmax())
+        best[room] = best[room - 1]
+        if sums[pick] > best[room]:
+            best[room], last[room] = sums[pick], pick + 1
+    held = lengths[np.argsort(-(values + best[limit - lengths]), kind="stable")[:COLUMNS]]
+    found = np.zeros((len(held), limit + 1))
+    for counts, length in zip(found, held.tolist()):
+        counts[length], room = 1, limit - length
+        while room:
+            counts[last[room]] += 1
+            room -= max(int(last[room]), 1)
+    return float(best[limit]), np.unique(found[:, lengths], axis=0)
+
+
+def solve_configurations(lengths: np.ndarray, demand: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The configuration linear program: combinations (columns of counts by length) and how often to use each.
+
+    ``lengths`` are distinct and ascending.  The number of sequences is within
+    ``TOLERANCE`` of the least possible for fractional use.
+    """
+    basis, times = _first_basis(lengths, demand, limit)
+    center = lengths / limit  # dual values with the best bound so far: no plan needs fewer sequences
+    bound = center @ demand
+    if times.sum() <= (1 + TOLERANCE) * bound:
+        return basis, times
+    inverse = np.linalg.inv(basis)
+    for _ in range(ROUNDS):
+        if times.sum() <= (1 + TOLERANCE) * bound:
+            break
+        values = inverse.sum(axis=0)
+        smooth = SMOOTHING * center + (1 - SMOOTHING) * values  # keeps the values from swinging
+        most, found = _most_valuable(lengths, smooth, limit)
+        if smooth @ demand / most > bound:
+            center, bound = smooth / most, smooth @ demand / most
+        for counts in found[np.argsort(-(found @ values), kind="stable")]:
+            value = counts @ values
+            if value <= 1 + 1e-9:  # saves nothing any more
+                continue
+            change = inverse @ counts
+            steps = np.where(change > 1e-9, times / np.maximum(change, 1e-9), np.inf)
+            out = int(steps.argmin())
+            times = np.maximum(times - steps[out] * change, 0)
+            times[out] = steps[out]
+            basis[:, out] = counts
+            row = inverse[out] / change[out]
+            inverse -= np.outer(change, row)
+            inverse[out] = row
+            values = values - (value - 1) * row
+    return basis, times
+
+
+def plan_sequences(histogram: dict[int, int], limit: int) -> list[tuple[int, dict[int, int]]]:
+    """How often to use which combination of lengths: ``(sequences, {length: texts per sequence})``.
+
+    Every text of the histogram gets exactly one place.
+    """
+    if not histogram:
+        return []
+    lengths, demand = np.array(sorted(histogram.items()), np.int64).T
+    basis, times = solve_configurations(lengths, demand, limit)
+    plan, left = [], demand.copy()
+    for column in np.flatnonzero(times > 1 - 1e-6):
+        used = np.flatnonzero(basis[:, column])
+        counts = basis[used, column].astype(np.int64)
+        whole = min(int(times[column] + 1e-6), int((left[used] // counts).min()))
+        if whole:
+            left[used] -= whole * counts
+            plan.append((whole, dict(zip(lengths[used].tolist(), counts.tolist()))))
+    plan += _pack_rest(dict(zip(lengths.tolist(), left.tolist())), limit)
+    # with many rare lengths, rounding down can cost more than the program saves
+    return min(plan, _pack_rest(histogram, limit), key=lambda some: sum(times for times, _ in some))
+
+
 def _places(plan: list[tuple[int, dict[int, int]]]) -> dict[str, np.ndarray]:
     """Ranges of ranks per length with the sequences and offsets they go to, sorted by length and rank."""
     rows, first_sequence, used = [], 0, Counter()

@@ -60,6 +60,17 @@ def test_packing_places_every_token_once(spark):
     assert found["sequence_id"].nunique() <= 1.02 * found["length"].sum() / 256 + 1
 
 
+def test_packing_of_skewed_lengths_needs_the_fewest_sequences():
+    histogram = {2560: 8000, 1400: 8000, 512: 24000}
+    plan = packing.plan_sequences(histogram, 4096)
+    placed = Counter()
+    for times, combination in plan:
+        assert sum(length * count for length, count in combination.items()) <= 4096
+        placed.update({length: times * count for length, count in combination.items()})
+    assert placed == histogram
+    assert sum(times for times, _ in plan) <= 11_000 * 1.002 + 1  # 2560 + 1400 and 8 * 512
+
+
 def test_url_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     urls = {
