@@ -30,8 +30,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).filter("not kept"))
+    """Keep one row, that with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by a key of their own, as ids can be missing or repeated.
+    """
+    keyed = store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")  # writing fixes the keys
+    groups = near_duplicates.near_duplicates(keyed, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

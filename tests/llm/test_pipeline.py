@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from tests.llm.cases import words
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -16,3 +17,13 @@ def test_texts_with_letters_stay_without_known_languages(spark, lang):
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_near_duplicates_with_repeated_and_shared_ids(spark):
+    first, second, third = (" ".join(words(seed, 80)) for seed in (1, 2, 3))
+    rows = [(1, first), (1, first), (2, second), (3, third), (3, first), (None, second), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(*row, "en") for row in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, first), (2, second), (3, third), (4, ""), (5, None)}
+    assert kept.count() == 5
