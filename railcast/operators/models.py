@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators import diagnostics, evaluation, features, series
 from railcast.operators.demand import with_ratios
+from railcast.session import stored
 
 DATE = series.DATE
 KEYS = series.KEYS
@@ -194,13 +195,15 @@ def random_forest_demand(daily: DataFrame, spark: SparkSession, keys=KEYS) -> Da
     return _scored(model.transform(rows), keys)
 
 
-def boosted_tree_demand(daily: DataFrame, spark: SparkSession, preset: str = "final", keys=KEYS) -> DataFrame:
-    params = BOOSTING_PRESETS[preset]
-    rows = tree_training_rows(daily, spark, keys)
-    model = fit_tree_model(rows, GBTRegressor(labelCol="label", lossType="squared", seed=42, **params))
+def _boosted_scores(rows: DataFrame, preset: str, keys=KEYS) -> DataFrame:
+    model = fit_tree_model(rows, GBTRegressor(labelCol="label", lossType="squared", seed=42, **BOOSTING_PRESETS[preset]))
     return _scored(model.transform(rows), keys).withColumn("preset", F.lit(preset))
 
 
+def boosted_tree_demand(daily: DataFrame, spark: SparkSession, preset: str = "final", keys=KEYS) -> DataFrame:
+    return _boosted_scores(tree_training_rows(daily, spark, keys), preset, keys)
+
+
 def tree_importances(model: PipelineModel, feature_names) -> list[tuple[str, float]]:
     """Gain importances of a fitted tree pipeline, one per input feature (corridor indicators excluded)."""
     names = list(feature_names)
@@ -557,7 +560,7 @@ def hierarchical_forecast(segments: DataFrame, keys=KEYS) -> DataFrame:
 RIDGE_PRESETS = {"ols": 0.0, "ridge_1": 1.0, "ridge_10": 10.0}
 
 
-def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_presets=("final",)) -> DataFrame:
+def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_presets=tuple(BOOSTING_PRESETS)) -> DataFrame:
     """Score each feature set x preset on the chronological hold-out; flag the best R2 per series.
 
     Linear feature sets (calendar, linear) run with three ridge presets;
@@ -576,8 +579,9 @@ def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_pres
             m = scored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
             results.append(m.select(*keys, F.lit(set_name).alias("feature_set"), F.lit(preset).alias("preset"),
                                     "mae", "rmse", "r2"))
+    tree_rows = stored(tree_training_rows(daily, spark, keys), "tree-rows") if tree_presets else None
     for preset in tree_presets:
-        scored = boosted_tree_demand(daily, spark, preset, keys).filter(F.col("split") == "test")
+        scored = _boosted_scores(tree_rows, preset, keys).filter(F.col("split") == "test")
         m = scored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
         results.append(m.select(*keys, F.lit("tree").alias("feature_set"), F.lit(preset).alias("preset"),
                                 "mae", "rmse", "r2"))

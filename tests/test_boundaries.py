@@ -275,6 +275,18 @@ def test_holt_winters_tracks_a_seasonal_series():
     assert np.allclose(models.inverse_box_cox(z, 0.5), y)
 
 
+def test_comparison_has_every_boosting_preset(spark, sf_dir, monkeypatch):
+    from railcast.plans import model_jobs
+
+    for params in models.BOOSTING_PRESETS.values():  # a few trees show which presets are compared
+        monkeypatch.setitem(params, "maxIter", 2)
+    rows = model_jobs.model_comparison(spark, sf_dir).collect()
+    corridors = {r[series.KEYS[0]] for r in rows}
+    trees = sorted((str(r[series.KEYS[0]]), r.preset) for r in rows if r.feature_set == "tree")
+    assert trees == sorted((str(c), preset) for c in corridors for preset in ("fast", "slow", "final"))
+    assert sum(r.best for r in rows) == len(corridors)
+
+
 def test_refresh_is_idempotent(spark, small_dir):
     from railcast.plans.refresh import refresh
     from railcast.sources.tables import RailTables
