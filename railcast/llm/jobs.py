@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.llm import decontamination, language, language_model, near_duplicates, neighbours, packing, quality, repeats, token_counts, url_rules
+from railcast.llm import (
+    byte_tokens, decontamination, filter_audit, infill, language, language_model, near_duplicates, neighbours, packing, quality,
+    repeats, token_counts, url_rules,
+)
 from railcast.llm.frames import read_table, remainder_of_id
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -75,3 +78,32 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     rows = docs.select("doc_id", (remainder_of_id("doc_id", 7) == 2).alias("held_out"), "text")
     return language_model.score_texts(rows, rows.filter("not held_out"))
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_tokens.encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    decoded = byte_tokens.decode_ids(encoded, vocabulary)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters keep and remove in each source, step by step, in all 120 orders."""
+    failures = filter_audit.text_failures(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    audit = filter_audit.audit_filters(failures, "ABCDE", marks=("good", "bad"))
+    return audit.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost",
+        F.col("bad_lost").alias("toxic_lost"), "shapley",
+    )
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rewritten for fill-in-the-middle training, and of the text restored from it."""
+    moved = infill.move_middles(read_table(spark, folder, "documents"))
+    digests = [F.sha2(column.cast("binary"), 256) for column in (F.col("output"), infill.restored_text("output", "form"))]
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digests[0].alias("output_sha256"), digests[1].alias("restored_sha256")
+    )
