@@ -286,11 +286,11 @@ FROM (SELECT DISTINCT corridor_name FROM pairs) s""")
 HIERARCHY_METRICS_SQL = _daily_sql(""",
 seg AS (
     SELECT corridor_name, train_departure_date_short,
-           CAST(passengers - coalesce(non_residents, 0) AS DOUBLE) AS res, CAST(coalesce(non_residents, 0) AS DOUBLE) AS non,
+           CAST(passengers - coalesce(non_residents, 0) AS DOUBLE) AS res, CAST(non_residents AS DOUBLE) AS non,
            CASE WHEN row_number() OVER w <= floor(0.8 * count(*) OVER (PARTITION BY corridor_name))
                 THEN 'train' ELSE 'test' END AS split,
            CAST(lag(passengers - coalesce(non_residents, 0), 7) OVER w AS DOUBLE) AS p_res,
-           CAST(lag(coalesce(non_residents, 0), 7) OVER w AS DOUBLE) AS p_non
+           CAST(lag(non_residents, 7) OVER w AS DOUBLE) AS p_non
     FROM daily WINDOW w AS (PARTITION BY corridor_name ORDER BY train_departure_date_short)
 ),
 long AS (

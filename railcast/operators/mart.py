@@ -612,7 +612,7 @@ def _offer_rows(tables: RailTables, date_from, date_to) -> DataFrame:
 
     An OD of one train can board on two dates (before and after midnight).  It
     is one offer row, with the larger of the two dates' quotas, so that its
-    tickets count once.
+    tickets count once.  A class that sold no ticket on an OD has no quota there.
     """
     offer = offer_by_class(train_offer(tables, date_from, date_to))
     quota = latest_quota(tables.occupancy_snapshots, date_from, date_to)
@@ -630,7 +630,8 @@ def _offer_rows(tables: RailTables, date_from, date_to) -> DataFrame:
     )
     rows = with_quota.groupBy(*GROUP_KEYS, "train_time", "composition").agg(F.max("quota").alias("quota"))
     metrics = od_ticket_metrics(tables, date_from, date_to)
-    return with_route(rows, tables.corridor_ods).join(metrics, list(GROUP_KEYS), "left")
+    joined = with_route(rows, tables.corridor_ods).join(metrics, list(GROUP_KEYS), "left")
+    return joined.withColumn("quota", F.when(F.col("occupancy").isNotNull(), F.col("quota")))
 
 
 def _quota_aggs() -> list[Column]:
@@ -651,7 +652,7 @@ def route_quotas(tables: RailTables, date_from=DEFAULT_FROM, date_to=DEFAULT_TO)
     )
 
 
-def _seats(composition: Column) -> Column:
+def class_seats(composition: Column) -> Column:
     return (
         F.when(F.col("class") == "Economy", composition * SEATS_PER_SET["Economy"])
         .when(F.col("class") == "Business", composition * SEATS_PER_SET["Business"])
@@ -946,7 +947,8 @@ od_revenue AS (
 ),
 od_rows AS (
     SELECT r.*, c.* EXCLUDE (train_departure_date_short, train_number, class, od),
-           v.* EXCLUDE (train_departure_date_short, train_number, class, od), q.quota
+           v.* EXCLUDE (train_departure_date_short, train_number, class, od),
+           CASE WHEN c.occupancy IS NOT NULL THEN q.quota END AS quota
     FROM routed r
     LEFT JOIN od_counts c ON c.train_departure_date_short = r.train_departure_date_short
          AND c.train_number = r.train_number AND c.class = r.class AND c.od = r.od

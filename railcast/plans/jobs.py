@@ -281,10 +281,10 @@ def r2_at_prices(spark: SparkSession, path: str) -> DataFrame:
 
 def hierarchy_metrics(spark: SparkSession, path: str) -> DataFrame:
     full = _daily_full(spark, path)
-    segs = full.select(
+    segs = full.select(  # days without tickets have neither, and are not scored
         "corridor_name", series.DATE,
         (F.col("passengers") - F.coalesce("non_residents", F.lit(0))).alias("residents"),
-        F.coalesce("non_residents", F.lit(0)).alias("non_residents"),
+        "non_residents",
     )
     return evaluation.hierarchy_metrics(segs)
 
