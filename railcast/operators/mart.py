@@ -945,17 +945,23 @@ od_revenue AS (
            {FARE_LEVEL_AGGS_SQL}, {NATIONALITY_AGGS_SQL}
     FROM travelled GROUP BY 1, 2, 3, 4
 ),
+quota_offer AS (
+    SELECT r.train_departure_date_short, r.train_number, r.class, r.od, max(q.quota) AS quota
+    FROM routed r JOIN quota_padded q ON q.date = r.od_departure_date_short AND q.od = r.od
+         AND q.train_number = r.train_number AND q.class = r.class
+    GROUP BY 1, 2, 3, 4
+),
 od_rows AS (
     SELECT r.*, c.* EXCLUDE (train_departure_date_short, train_number, class, od),
            v.* EXCLUDE (train_departure_date_short, train_number, class, od),
            CASE WHEN c.occupancy IS NOT NULL THEN q.quota END AS quota
-    FROM routed r
+    FROM (SELECT DISTINCT * EXCLUDE (od_departure_date_short) FROM routed) r
     LEFT JOIN od_counts c ON c.train_departure_date_short = r.train_departure_date_short
          AND c.train_number = r.train_number AND c.class = r.class AND c.od = r.od
     LEFT JOIN od_revenue v ON v.train_departure_date_short = r.train_departure_date_short
          AND v.train_number = r.train_number AND v.class = r.class AND v.od = r.od
-    LEFT JOIN quota_padded q ON q.date = r.od_departure_date_short AND q.od = r.od
-         AND q.train_number = r.train_number AND q.class = r.class
+    LEFT JOIN quota_offer q ON q.train_departure_date_short = r.train_departure_date_short
+         AND q.train_number = r.train_number AND q.class = r.class AND q.od = r.od
 ),
 class_rows AS (
     SELECT train_departure_date_short, train_number, train_time, class,
