@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,45 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+class _Written(threading.local):
+    """Folders that ``stored`` has written in this thread since they were last taken."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+
+_written = _Written()
+
+
+def _in_storage(spark: SparkSession, path: str):
+    """A path and its file system, wherever the shared folder lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write a small frame that several steps read to the shared folder, and read it back."""
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write a frame that several steps read to the shared folder, and read it back.
+
+    This cuts its lineage: a lost executor costs no recomputation.  The files go
+    when the application ends, so published results need a place of their own.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, label)
+    frame.write.option("compression", "zstd").parquet(path)
+    folder, files = _in_storage(spark, path)
+    files.deleteOnExit(folder)
+    _written.paths.append(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def take_written() -> list[str]:
+    """The folders that ``stored`` wrote in this thread since the last call."""
+    paths, _written.paths = _written.paths, []
+    return paths
+
+
+def discard(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that ``take_written`` returned, once nothing reads them any more."""
+    for path in paths:
+        folder, files = _in_storage(spark, path)
+        files.delete(folder, True)
