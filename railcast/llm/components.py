@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.llm.frames import store
+from railcast.session import stored
 
 
 def _to_least(links: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     and links the others to it, until each component is a star.
     """
     first, second = links.columns
-    edges = store(_tidy(links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))), "links")
+    edges = stored(_tidy(links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))), "links")
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -35,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select("a", F.col("least").alias("b"))
         )
-        edges = store(_tidy(smaller), "links")
+        edges = stored(_tidy(smaller), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

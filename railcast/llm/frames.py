@@ -7,8 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.session import scratch_path
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -19,16 +17,6 @@ def texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     return docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].cast("string").alias("text"))
 
 
-def store(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back.
-
-    This cuts its lineage: a lost executor costs no recomputation, and several readers share one evaluation.
-    """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def remainder_of_id(id_column: str | Column, parts: int) -> Column:
     """A stable split of rows: ``crc32`` of the id written as text, modulo ``parts``."""
     column = F.col(id_column) if isinstance(id_column, str) else id_column

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.llm.frames import store
 from railcast.llm.lookup import HashLookup
 from railcast.llm.words import WordBatch, word_batches
+from railcast.session import stored
 
 VOCABULARY = 1400
 CLASSES = 128
@@ -69,7 +69,7 @@ def count_words(training: DataFrame) -> tuple[DataFrame, Counts]:
             )
 
     counted = training.select("text").mapInArrow(run, "word long, class int, uses long")
-    table = store(counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("uses").alias("uses")), "words")
+    table = stored(counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("uses").alias("uses")), "words")
 
     # the lowest number of uses that keeps the table for all tasks within its bound
     size = F.floor(F.log2("uses") * 8).cast("int")
@@ -201,7 +201,7 @@ def score_texts(rows: DataFrame, training: DataFrame) -> DataFrame:
     fields = "".join(f"`{field.name}` {field.dataType.simpleString()}, " for field in kept)
     schema = f"{fields}n_tokens long, n_known long, logs double, score double, rare array<long>"
     # a number for each row, fixed by writing it
-    scored = store(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
+    scored = stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     seldom = table.filter(F.col("uses") < counts.least_uses).select("word", "uses")
     late = (
         scored.select("row", F.explode("rare").alias("word")).join(seldom, "word")

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.llm.components import components
-from railcast.llm.frames import store, texts
+from railcast.llm.frames import texts
 from railcast.llm.words import mix, run_hashes, word_batches
+from railcast.session import stored
 
 PERMUTATIONS = 128
 BAND_VALUES = 5
@@ -174,7 +175,7 @@ def near_duplicates(
     component and is kept; rows with the same id count as one document.
     """
     rows = texts(docs, id_column, text_column)
-    sketches = store(
+    sketches = stored(
         rows.mapInArrow(_sketch(words), "doc_id long, n_shingles long, print_a long, print_b long, "
                                         "bands array<long>, signature binary"),
         "sketches",
@@ -185,13 +186,13 @@ def near_duplicates(
     originals = linkable.join(copies, prints).select("doc_id", "original", "bands")
     banded = originals.filter("doc_id = original").select("doc_id", F.posexplode("bands").alias("band", "key"))
     buckets = banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-    members = store(banded.join(buckets.filter("members > 1"), "key"), "buckets")
+    members = stored(banded.join(buckets.filter("members > 1"), "key"), "buckets")
 
     wanted = members.select("doc_id").distinct()
     # the ids grow with the corpus, so they are never broadcast: the plan is the same at every size
-    sets = store(rows.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets(words), "doc_id long, runs binary"), "sets")
+    sets = stored(rows.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets(words), "doc_id long, runs binary"), "sets")
     stars = members.filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = store(_confirm(stars, sets, percent), "links")
+    links = stored(_confirm(stars, sets, percent), "links")
     found = components(links)
 
     placed = members.join(found, members.doc_id == found.node, "left").select(

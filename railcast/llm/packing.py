@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railcast.llm.frames import store, texts
+from railcast.llm.frames import texts
 from railcast.llm.lookup import HashLookup
 from railcast.llm.words import word_batches
+from railcast.session import stored
 
 PRICED_LENGTHS = 40
 RATE = 0.5
@@ -315,7 +316,7 @@ def pack_documents(
     sequences have no gaps).  Rows with null or repeated ids are packed like any
     other; an empty table gives an empty result.
     """
-    pieces = store(encode_pieces(texts(docs, id_column, text_column), tokenizer_file, limit, end_id), "pieces")
+    pieces = stored(encode_pieces(texts(docs, id_column, text_column), tokenizer_file, limit, end_id), "pieces")
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _places(plan_sequences(histogram, limit))
     starts = places["length"] << 44 | places["rank"] if histogram else np.zeros(0, np.int64)

@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from railcast.llm.frames import store
+
 from railcast.llm.words import WordBatch, row_of, run_hashes, text_chunks, word_batches
+from railcast.session import stored
 
 BLOCK_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
@@ -130,7 +131,7 @@ def remove_repeats(
     """
     docs = docs.drop("n_words", "n_removed")
     schema = docs.schema
-    blocks = store(to_blocks(docs, id_column, text_column), "blocks")
+    blocks = stored(to_blocks(docs, id_column, text_column), "blocks")
     shards = max(8, blocks.count() // 2)
 
     def send(batches):
@@ -167,10 +168,10 @@ def remove_repeats(
         bits = [np.packbits(later[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         return pa.table({"block": table["block"], "shard": table["shard"], "later": pa.array(bits, pa.binary())})
 
-    def clean(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(stored):
+    def clean(held: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(held):
             return None
-        table = _read(stored["payload"][0].as_buffer())
+        table = _read(held["payload"][0].as_buffer())
         column = table[text_column].combine_chunks()
         found = _passages(column, span)
         cuts = _cuts(found.hashes[found.first], shards)
