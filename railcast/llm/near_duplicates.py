@@ -8,9 +8,10 @@ name buckets; documents that share a bucket are candidates, and a link is
 confirmed on the full sets.
 
 Large buckets are never expanded into pairs.  First every member is compared
-with the first member of its bucket.  What this leaves unconnected is compared
-by signature inside tasks, in tiles of bounded size, and only pairs that can
-still reach the threshold are emitted and confirmed.
+with one member of its bucket, another one in each bucket.  What this leaves
+unconnected is compared by signature inside tasks, in tiles of bounded size.
+Pairs that can still reach the threshold are confirmed there, and only links that
+connect something new leave the task: fewer than the tile has documents.
 """
 
 from __future__ import annotations
@@ -93,46 +94,67 @@ def _full_sets(words: int):
     return run
 
 
+def _overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets, as sorted arrays, overlap by at least ``percent`` of their union."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` whose full sets overlap by at least ``percent`` of their union."""
 
     def run(batches):
         for batch in batches:
-            keep = np.zeros(batch.num_rows, bool)
-            left, right = batch.column("runs_a"), batch.column("runs_b")
-            for i in range(batch.num_rows):
-                x, y = (np.frombuffer(side[i].as_buffer(), np.uint64) for side in (left, right))
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
+            sides = zip(batch.column("runs_a"), batch.column("runs_b"))
+            keep = [_overlap(*(np.frombuffer(side.as_buffer(), np.uint64) for side in both), percent) for both in sides]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a")), "a")
     with_b = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b")), "b")
     return with_b.select("a", "b", "runs_a", "runs_b").mapInArrow(run, "a long, b long")
 
 
-def _close_pairs(least: float):
-    """Compare the signatures of each tile; input is sorted by bucket and tile.
+class _Joined(dict):
+    """The component that each component has become part of."""
+
+    def __missing__(self, component: int) -> int:
+        return component
+
+    def top(self, component: int) -> int:
+        while self[component] != component:
+            self[component] = component = self[self[component]]
+        return component
+
+
+def _missing_links(percent: int, least: float):
+    """Links between the components of each tile; input is sorted by bucket and tile.
 
-    A pair that shares several buckets is reported by the first one only.
+    Signatures tell which pairs to confirm on the full sets, the likeliest first.
+    A pair that shares several buckets is looked at in the first one only.
     """
 
     def compare(rows: pa.Table):
         ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         values = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
         bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[:, : rows["band"][0].as_py()]
+        sets = [np.frombuffer(runs.as_buffer(), np.uint64) for runs in rows["runs"]]
         left = np.flatnonzero(rows["tile"].to_numpy() == rows["first"][0].as_py())
         right = np.flatnonzero(rows["tile"].to_numpy() == rows["second"][0].as_py())
+        joined = _Joined()
         for at in range(0, len(left), 32):
             some = left[at : at + 32]
-            same = (values[some][:, None] == values[right]).mean(axis=2)
-            near = ((same - 1 / 256) / (1 - 1 / 256) >= least) & (component[some][:, None] != component[right])
-            x, y = np.nonzero(near)
-            x, y = some[x], right[y]
+            same = ((values[some][:, None] == values[right]).mean(axis=2) - 1 / 256) / (1 - 1 / 256)
+            x, y = np.nonzero((same >= least) & (component[some][:, None] != component[right]))
+            likely = np.argsort(-same[x, y], kind="stable")
+            x, y = some[x[likely]], right[y[likely]]
             first = ~(bands[x] == bands[y]).any(axis=1)
-            x, y = ids[x[first]], ids[y[first]]
-            yield np.minimum(x, y), np.maximum(x, y)
+            for i, j in zip(x[first].tolist(), y[first].tolist()):
+                a, b = joined.top(int(component[i])), joined.top(int(component[j]))
+                if a != b and _overlap(sets[i], sets[j], percent):
+                    joined[a] = b
+                    yield int(ids[i]), int(ids[j])
 
     def stream(batches):
         held: pa.Table | None = None
@@ -147,9 +169,7 @@ def _close_pairs(least: float):
     def emit(groups):
         found = [pair for group in groups if len(group) > 1 for pair in compare(group)]
         if found:
-            a, b = (np.concatenate(x) for x in zip(*found))
-            pairs = np.unique(np.stack([a, b], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
     return stream
 
@@ -185,13 +205,13 @@ def near_duplicates(
     copies = linkable.groupBy(*prints).agg(F.min("doc_id").alias("original"))
     originals = linkable.join(copies, prints).select("doc_id", "original", "bands")
     banded = originals.filter("doc_id = original").select("doc_id", F.posexplode("bands").alias("band", "key"))
-    buckets = banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
+    buckets = banded.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("pivot"), F.count("*").alias("members"))
     members = stored(banded.join(buckets.filter("members > 1"), "key"), "buckets")
 
     wanted = members.select("doc_id").distinct()
     # the ids grow with the corpus, so they are never broadcast: the plan is the same at every size
     sets = stored(rows.join(wanted.hint("merge"), "doc_id").mapInArrow(_full_sets(words), "doc_id long, runs binary"), "sets")
-    stars = members.filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = members.filter("doc_id != pivot").select(F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")).distinct()
     links = stored(_confirm(stars, sets, percent), "links")
     found = components(links)
 
@@ -208,16 +228,15 @@ def near_duplicates(
         .select("key", "band", "doc_id", "component", "tile", other)
         .withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")})
     )
-    signed = tiled.join(linkable.select("doc_id", "signature", "bands"), "doc_id").select(
-        "key", "band", "first", "second", "tile", "doc_id", "component", "signature", "bands"
+    signed = tiled.join(linkable.select("doc_id", "signature", "bands"), "doc_id").join(sets, "doc_id").select(
+        "key", "band", "first", "second", "tile", "doc_id", "component", "signature", "bands", "runs"
     )
     share = percent / 100
     least = share - DEVIATIONS * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
-    close = (
-        signed.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
-        .mapInArrow(_close_pairs(least), "a long, b long").distinct()
+    missing = signed.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second").mapInArrow(
+        _missing_links(percent, least), "a long, b long"
     )
-    final = components(links.union(_confirm(close, sets, percent)))
+    final = components(links.union(missing))
 
     everyone = originals.select("doc_id", "original").distinct()
     grouped = everyone.join(final, everyone.original == final.node, "left").groupBy("doc_id").agg(
