@@ -409,44 +409,36 @@ def _arma_css(y: np.ndarray, p: int, q: int, start: int | None = None, innovatio
     return bic, beta, rows
 
 
-def select_arma_order(y: np.ndarray, max_p: int, max_q: int) -> list[tuple[int, int, float, int]]:
-    """BIC of every ARMA(p, q), all fitted on the same rows with the same innovations."""
-    n = len(y)
-    long_p = min(max(2 * (max_p + max_q), 10), n // 4)
+def arma_bic(y: np.ndarray, p: int, q: int, max_p: int, max_q: int) -> tuple[float, int]:
+    """BIC of one ARMA(p, q) and its fitted rows, the same for all orders up to ``max_p``, ``max_q``."""
+    long_p = min(max(2 * (max_p + max_q), 10), len(y) // 4)
     innovations = _innovations(y, long_p)
-    if innovations is None:
-        return [(p, q, math.nan, 0) for p in range(max_p + 1) for q in range(max_q + 1)]
-    start = long_p + max(max_p, max_q)
-    out = []
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
-            res = _arma_css(y, p, q, start=start, innovations=innovations)
-            out.append((p, q, res[0] if res else math.nan, res[2] if res else 0))
-    return out
+    found = None if innovations is None else _arma_css(y, p, q, long_p + max(max_p, max_q), innovations)
+    return (found[0], found[2]) if found else (math.nan, 0)
 
 
 def arima_order_selection(daily: DataFrame, col: str = "passengers", max_p: int = 8, max_q: int = 3, keys=KEYS) -> DataFrame:
     """BIC of every ARMA(p, q) with constant, p <= max_p, q <= max_q; the minimum is flagged per series.
 
-    The grid is spread over tasks: each series is shuffled to one group and
-    the group evaluates its grid, so series fit in parallel across the cluster.
+    Every order of every series is a group of its own, so the grid of one long
+    series is searched by many tasks.
     """
-    x = daily.filter(F.col(col).isNotNull()).select(*keys, DATE, F.col(col).cast("double").alias("x"))
-    key_schema = ", ".join(f"{k} string" for k in keys)
+    orders = F.array(*(F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p in range(max_p + 1) for q in range(max_q + 1)))
+    x = daily.filter(F.col(col).isNotNull()).select(*keys, DATE, F.col(col).cast("double").alias("x"), F.inline(orders))
+    by = [*keys, "p", "q"]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf.sort_values(DATE)["x"].to_numpy(float)
-        rows = [{**{k: pdf[k].iloc[0] for k in keys}, "p": p, "q": q, "bic": bic, "n_obs": n_obs}
-                for p, q, bic, n_obs in select_arma_order(y, max_p, max_q)]
-        out = pd.DataFrame(rows)
-        finite = out["bic"].notna()
-        out["selected"] = False
-        if finite.any():
-            out.loc[out.loc[finite, "bic"].idxmin(), "selected"] = True
+        out = pdf[by].iloc[:1].copy()
+        out["bic"], out["n_obs"] = arma_bic(y, int(out["p"].iloc[0]), int(out["q"].iloc[0]), max_p, max_q)
         return out
 
-    schema = f"{key_schema}, p int, q int, bic double, n_obs int, selected boolean"
-    return x.groupBy(*keys).applyInPandas(fit, schema)
+    key_schema = ", ".join(f"{k} string" for k in keys)
+    parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = x.repartition(parts, *by).groupBy(*by).applyInPandas(fit, f"{key_schema}, p int, q int, bic double, n_obs int")
+    bic = F.when(~F.isnan("bic"), F.col("bic"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("bic").asc_nulls_last(), "p", "q"))
+    return found.withColumn("bic", bic).withColumn("selected", (rank == 1) & F.col("bic").isNotNull())
 
 
 # --------------------------------------------------------------------------

@@ -22,13 +22,15 @@ import os
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railcast.operators import diagnostics, evaluation, features, series
+from railcast.operators import evaluation, features, forecasting, series, smoothing, trees
 from railcast.operators.demand import with_ratios
+from railcast.operators.mart import with_calendar
 from railcast.session import stored
 
 DATE = series.DATE
@@ -162,8 +164,10 @@ def tree_training_rows(daily: DataFrame, spark: SparkSession, keys=KEYS) -> Data
     names = features.input_names(matrix, keys)
     aligned = features.align_features(matrix, names, keep=(*keys, DATE, "passengers"))
     aligned = aligned.fillna(0.0, subset=[n for n in names if n not in ("rolling6", "price_ratio")])
+    last = aligned.filter(F.col("passengers").isNotNull()).agg(F.max(DATE)).scalar()  # later days are to be forecast
     usable = aligned.filter(F.col("passengers").isNotNull() & F.col("rolling6").isNotNull() & F.col("price_ratio").isNotNull())
-    return series.with_split(usable, keys).withColumn(
+    ahead = aligned.filter(F.col(DATE) > last).withColumn("split", F.lit("future"))
+    return series.with_split(usable, keys).unionByName(ahead).withColumn(
         "corridor_key", F.coalesce(F.col(keys[0]).cast("string"), F.lit("unknown"))
     )
 
@@ -189,19 +193,110 @@ def fit_tree_model(rows: DataFrame, regressor, feature_names=None) -> PipelineMo
     return _tree_pipeline(regressor, names).fit(train)
 
 
+RECENT_FEATURES = ("lag_7", "lag_14", "rolling6")  # what forecasts of earlier days feed
+
+
+def _tree_inputs(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``inputs``, the numbers that the fitted trees see."""
+    assembled = PipelineModel(model.stages[:-1]).transform(rows)
+    return assembled.withColumn("inputs", vector_to_array("features"))
+
+
+def coming_days(daily: DataFrame, service_calendar: DataFrame, horizon: int = DEFAULT_HORIZON, keys=KEYS) -> DataFrame:
+    """The daily series with ``horizon`` more days after its last one, without sales, with planned services and prices."""
+    last = daily.agg(F.max(DATE)).scalar()
+    ahead = daily.select(*keys).distinct().withColumn("_last", last).select(
+        *keys, F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias(DATE)
+    )
+    both = daily.unionByName(with_calendar(ahead, service_calendar).drop("comparable_day"), allowMissingColumns=True)
+    weekday = Window.partitionBy(*keys, F.dayofweek(DATE)).orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = series.ordered(keys).rowsBetween(Window.unboundedPreceding, 0)
+    planned = {"number_of_services": F.last("number_of_services", True).over(weekday)}
+    planned |= {name: F.last(name, True).over(so_far) for name in ("revenue", "revenue_without_promotion", "price_mix_ratio")}
+    return both.withColumns({name: F.when(F.col(DATE) > last, value).otherwise(F.col(name)) for name, value in planned.items()})
+
+
+def forecast_with_trees(model: PipelineModel, rows: DataFrame, feature_names, keys=KEYS) -> DataFrame:
+    """Predictions of a tree pipeline for the days of split 'future', one day after the other.
+
+    Each prediction takes the place of sales in the lags and rolling mean of the
+    days after it.  ``rows`` holds the history as well; all series are forecast in
+    parallel with the fitted trees, whose size does not depend on the data.
+    """
+    ensemble = trees.from_spark(model.stages[-1])
+    places = {name: list(feature_names).index(name) for name in RECENT_FEATURES if name in feature_names}
+    table = _tree_inputs(model, rows).select(*keys, DATE, "split", F.col("passengers").cast("double").alias("passengers"), "inputs")
+
+    def forecast(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values(DATE).reset_index(drop=True)
+        known, predicted = days["passengers"].fillna(0).to_numpy(float).copy(), np.full(len(days), np.nan)
+        for day in np.flatnonzero(days["split"] == "future"):
+            inputs = np.array(days["inputs"][day], float)
+            recent = {"lag_7": known[day - 7] if day >= 7 else 0.0, "lag_14": known[day - 14] if day >= 14 else 0.0,
+                      "rolling6": known[max(day - 6, 0) : day].mean() if day else 0.0}
+            for name, place in places.items():
+                inputs[place] = recent[name]
+            known[day] = predicted[day] = ensemble.predict(inputs[None])[0]
+        out = days[days["split"] == "future"][[*keys, DATE, "split", "passengers"]]
+        return out.assign(prediction=predicted[out.index])
+
+    return forecasting.spread(table, *keys).groupBy(*keys).applyInPandas(forecast, f"{_key_schema(keys)}, {DATE} date, {SCORED_SCHEMA}")
+
+
+def tree_contributions(model: PipelineModel, rows: DataFrame, feature_names, keys=KEYS) -> DataFrame:
+    """Shapley values of every row's prediction by a tree pipeline, with each feature's mean absolute value.
+
+    ``corridor`` stands for all corridor indicators.  A row's values and ``expected``
+    add up to its ``prediction``.
+    """
+    ensemble = trees.from_spark(model.stages[-1])
+    names, expected = [*feature_names, "corridor"], ensemble.expected()
+    table = _tree_inputs(model, rows).select(*keys, DATE, "inputs")
+
+    def explain(batches):
+        for rows in batches:
+            if len(rows):
+                inputs = np.stack(rows["inputs"].to_numpy()).astype(float)
+                groups = np.minimum(np.arange(inputs.shape[1]), len(names) - 1)
+                amounts = np.zeros((len(rows), len(names)))
+                found = ensemble.contributions(inputs, groups)
+                amounts[:, : found.shape[1]] = found
+                yield rows.drop(columns="inputs").assign(contributions=list(amounts), expected=expected, prediction=ensemble.predict(inputs))
+
+    schema = f"{_key_schema(keys)}, {DATE} date, contributions array<double>, expected double, prediction double"
+    long = table.mapInPandas(explain, schema).select(
+        *keys, DATE, "expected", "prediction", F.posexplode("contributions").alias("_at", "contribution")
+    )
+    feature = F.element_at(F.array(*map(F.lit, names)), F.col("_at") + 1)
+    return long.select(
+        *keys, DATE, feature.alias("feature"), "contribution", "expected", "prediction",
+        F.avg(F.abs("contribution")).over(Window.partitionBy(*keys, "_at")).alias("mean_abs_contribution"),
+    )
+
+
+def _tree_scores(rows: DataFrame, regressor, keys=KEYS) -> DataFrame:
+    """Predictions of all known days, and of the days of split 'future' if there are any."""
+    names = features.input_names(rows, keys)
+    model = fit_tree_model(rows, regressor, names)
+    known = model.transform(rows.filter(F.col("split") != "future"))
+    return _scored(known, keys).unionByName(forecast_with_trees(model, rows, names, keys))
+
+
 def random_forest_demand(daily: DataFrame, spark: SparkSession, keys=KEYS) -> DataFrame:
-    rows = tree_training_rows(daily, spark, keys)
-    model = fit_tree_model(rows, RandomForestRegressor(labelCol="label", **FOREST_PARAMS))
-    return _scored(model.transform(rows), keys)
+    return _tree_scores(tree_training_rows(daily, spark, keys), RandomForestRegressor(labelCol="label", **FOREST_PARAMS), keys)
+
+
+def boosted_trees(preset: str) -> GBTRegressor:
+    return GBTRegressor(labelCol="label", lossType="squared", seed=42, **BOOSTING_PRESETS[preset])
 
 
 def _boosted_scores(rows: DataFrame, preset: str, keys=KEYS) -> DataFrame:
-    model = fit_tree_model(rows, GBTRegressor(labelCol="label", lossType="squared", seed=42, **BOOSTING_PRESETS[preset]))
+    model = fit_tree_model(rows, boosted_trees(preset))
     return _scored(model.transform(rows), keys).withColumn("preset", F.lit(preset))
 
 
 def boosted_tree_demand(daily: DataFrame, spark: SparkSession, preset: str = "final", keys=KEYS) -> DataFrame:
-    return _boosted_scores(tree_training_rows(daily, spark, keys), preset, keys)
+    return _tree_scores(tree_training_rows(daily, spark, keys), boosted_trees(preset), keys).withColumn("preset", F.lit(preset))
 
 
 def tree_importances(model: PipelineModel, feature_names) -> list[tuple[str, float]]:
@@ -214,7 +309,7 @@ def tree_importances(model: PipelineModel, feature_names) -> list[tuple[str, flo
 def tree_feature_ranking(daily: DataFrame, spark: SparkSession, preset: str = "final") -> DataFrame:
     """Tree features ranked by the gain importance of a boosted model fitted on all corridors."""
     rows = tree_training_rows(daily, spark)
-    model = fit_tree_model(rows, GBTRegressor(labelCol="label", lossType="squared", seed=42, **BOOSTING_PRESETS[preset]))
+    model = fit_tree_model(rows, boosted_trees(preset))
     ranked = sorted(tree_importances(model, features.input_names(rows)), key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame(
         [(name, weight, i + 1, "boosted_trees") for i, (name, weight) in enumerate(ranked)],
@@ -222,6 +317,28 @@ def tree_feature_ranking(daily: DataFrame, spark: SparkSession, preset: str = "f
     )
 
 
+def daily_pipeline(e: float = series.DEFAULT_ELASTICITY) -> tuple[Pipeline, list[str]]:
+    """A pipeline from rows of the daily series to passengers at actual prices, and its inputs.
+
+    The feature steps are SQL stages, so they are stored and loaded with the
+    model: demand is learned at standard prices and restored to each day's own.
+    """
+    weekdays = {f"weekday_{day}": f"if(weekday({DATE}) = {day}, coalesce(number_of_services, 0), 0)" for day in range(1, 7)}
+    waves = {
+        f"{wave}_{k}": f"{wave}(2 * pi() * {k} * dayofyear({DATE}) / 365.25)" for k in range(1, 4) for wave in ("sin", "cos")
+    }
+    inputs = {"services": "coalesce(number_of_services, 0)", "trend": f"datediff({DATE}, date'2000-01-01')", **weekdays, **waves}
+    ratio = "try_divide(double(revenue), double(revenue_without_promotion))"
+    columns = ", ".join(f"double({value}) AS {name}" for name, value in inputs.items())
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {ratio} AS price_ratio, {columns} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, passengers * pow(price_ratio, {-e}) AS label FROM __THIS__ WHERE price_ratio > 0"),
+        VectorAssembler(inputCols=list(inputs), outputCol="features"),
+        LinearRegression(labelCol="label", predictionCol="at_standard_prices"),
+        SQLTransformer(statement=f"SELECT *, at_standard_prices * pow(price_ratio, {e}) AS prediction FROM __THIS__"),
+    ]), list(inputs)
+
+
 def save_model(model: PipelineModel, path: str, feature_names) -> None:
     """Store a fitted pipeline together with its ordered feature list."""
     model.write().overwrite().save(os.path.join(path, "pipeline"))
@@ -241,52 +358,6 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
 # --------------------------------------------------------------------------
 
 
-def _holt_winters(y: np.ndarray, period: int, alpha: float, beta: float, gamma: float, phi: float, horizon: int,
-                  seasonal: str = "add"):
-    """Damped-trend Holt-Winters (Gardner and McKenzie) with an additive or multiplicative season.
-
-    Returns fitted values and ``horizon`` forecasts.
-    """
-    mul = seasonal == "mul"
-    n = len(y)
-    level, trend, season = _initial_state(y, period, mul)
-    fitted = np.empty(n)
-    for t in range(n):
-        s = season[t % period]
-        base = level + phi * trend
-        fitted[t] = base * s if mul else base + s
-        deseason = y[t] / s if mul and s != 0 else (y[t] if mul else y[t] - s)
-        new_level = alpha * deseason + (1 - alpha) * base
-        trend = beta * (new_level - level) + (1 - beta) * phi * trend
-        if mul:
-            season[t % period] = gamma * (y[t] / new_level if new_level != 0 else s) + (1 - gamma) * s
-        else:
-            season[t % period] = gamma * (y[t] - new_level) + (1 - gamma) * s
-        level = new_level
-    damp = np.cumsum(phi ** np.arange(1, horizon + 1))
-    fc = np.array([(level + damp[h] * trend) * season[(n + h) % period] if mul
-                   else level + damp[h] * trend + season[(n + h) % period] for h in range(horizon)])
-    return fitted, fc
-
-
-def _initial_state(y: np.ndarray, period: int, mul: bool):
-    """Classical start: trend from the first two cycle means, seasonal indices averaged over the
-    detrended complete cycles, and the level just before the first day."""
-    cycles = len(y) // period
-    means = [y[c * period:(c + 1) * period].mean() for c in range(cycles)]
-    trend = (means[1] - means[0]) / period if cycles >= 2 else 0.0
-    offsets = np.arange(period) - (period - 1) / 2.0
-    idx = np.zeros(period)
-    for c in range(cycles):
-        local = means[c] + trend * offsets
-        block = y[c * period:(c + 1) * period]
-        idx += block / np.where(local == 0, 1.0, local) if mul else block - local
-    idx /= max(cycles, 1)
-    idx = idx / idx.mean() if mul and idx.mean() != 0 else idx - (0.0 if mul else idx.mean())
-    level = means[0] - trend * (period + 1) / 2.0
-    return level, trend, list(idx)
-
-
 def box_cox(y: np.ndarray, lam: float) -> np.ndarray:
     return np.log(y) if lam == 0 else (np.power(y, lam) - 1) / lam
 
@@ -295,27 +366,6 @@ def inverse_box_cox(z: np.ndarray, lam: float) -> np.ndarray:
     return np.exp(z) if lam == 0 else np.power(np.maximum(lam * z + 1, 0), 1 / lam)
 
 
-HW_GRID = {
-    "alpha": (0.1, 0.3, 0.5, 0.8),
-    "beta": (0.01, 0.05, 0.2),
-    "gamma": (0.05, 0.2, 0.5),
-    "phi": (0.8, 0.9, 0.98),
-}
-
-
-def _best_holt_winters(y: np.ndarray, period: int, horizon: int, seasonal: str = "add"):
-    best = None
-    for a in HW_GRID["alpha"]:
-        for b in HW_GRID["beta"]:
-            for g in HW_GRID["gamma"]:
-                for p in HW_GRID["phi"]:
-                    fitted, fc = _holt_winters(y, period, a, b, g, p, horizon, seasonal)
-                    sse = float(np.sum((y[period:] - fitted[period:]) ** 2))
-                    if best is None or sse < best[0]:
-                        best = (sse, fitted, fc, (a, b, g, p))
-    return best
-
-
 def _future_dates(last, horizon: int) -> list:
     return [last + pd.Timedelta(days=h) for h in range(1, horizon + 1)]
 
@@ -324,42 +374,40 @@ def holt_winters_forecast(daily: DataFrame, period: int = HOLT_WINTERS_PERIOD, h
                           keys=KEYS, seasonal: str = "add", box_cox_lambda: float | None = None) -> DataFrame:
     """Fitted values for every day and ``horizon`` forecasts after the last day, per series.
 
-    Parameters (alpha, beta, gamma, phi) minimise the in-sample squared error
-    over a grid; series shorter than two seasons are skipped.  A day with
-    trains but no ticket had no passengers, so NULL days count as 0.
+    The weights (alpha, beta, gamma, phi) minimise the squared error of the
+    one-day forecasts.  A series shorter than two seasons is smoothed with a
+    weekly season, a very short one without any; ``period`` tells which.  A day
+    with trains but no ticket had no passengers, so NULL days count as 0.
     ``seasonal`` is 'add' or 'mul'; with ``box_cox_lambda`` the model is fitted
     on the Box-Cox transformed series (values shifted to be positive) and its
     output transformed back.
     """
     x = daily.select(*keys, DATE, F.coalesce(F.col("passengers"), F.lit(0)).cast("double").alias("y"))
+    columns = [*keys, DATE, "part", "passengers", "value", "alpha", "beta", "gamma", "phi", "period"]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(DATE)
         y = pdf["y"].to_numpy(float)
-        if len(y) < 2 * period:
-            return pd.DataFrame(columns=[*keys, DATE, "part", "passengers", "value", "alpha", "beta", "gamma", "phi"])
+        state, fitted = smoothing.fit_smoothing(y if box_cox_lambda is None else box_cox(y + 1.0, box_cox_lambda), period, seasonal == "mul")
+        values = np.concatenate([fitted, smoothing.forecast_smoothing(state, horizon)])
         if box_cox_lambda is not None:
-            z = box_cox(y + 1.0, box_cox_lambda)
-            _, fitted, fc, (a, b, g, p) = _best_holt_winters(z, period, horizon, seasonal)
-            fitted, fc = inverse_box_cox(fitted, box_cox_lambda) - 1.0, inverse_box_cox(fc, box_cox_lambda) - 1.0
-        else:
-            _, fitted, fc, (a, b, g, p) = _best_holt_winters(y, period, horizon, seasonal)
+            values = inverse_box_cox(values, box_cox_lambda) - 1.0
         dates = pd.to_datetime(pdf[DATE])
-        fut = _future_dates(dates.iloc[-1], horizon)
         out = pd.DataFrame({
-            DATE: list(dates.dt.date) + [d.date() for d in fut],
+            DATE: [*dates.dt.date, *(day.date() for day in _future_dates(dates.iloc[-1], horizon))],
             "part": ["fitted"] * len(y) + ["forecast"] * horizon,
-            "passengers": list(y) + [np.nan] * horizon,
-            "value": list(fitted) + list(fc),
+            "passengers": np.concatenate([y, np.full(horizon, np.nan)]),
+            "value": values,
         })
         for k in keys:
             out[k] = pdf[k].iloc[0]
-        out["alpha"], out["beta"], out["gamma"], out["phi"] = a, b, g, p
-        return out[[*keys, DATE, "part", "passengers", "value", "alpha", "beta", "gamma", "phi"]]
+        out["alpha"], out["beta"], out["gamma"], out["phi"] = state["smoothing"]
+        out["period"] = len(state["season"])
+        return out[columns]
 
     schema = (f"{_key_schema(keys)}, {DATE} date, part string, passengers double, value double, "
-              "alpha double, beta double, gamma double, phi double")
-    return x.groupBy(*keys).applyInPandas(fit, schema)
+              "alpha double, beta double, gamma double, phi double, period int")
+    return forecasting.spread(x, *keys).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def price_corrected_forecast(hw: DataFrame, daily: DataFrame, keys=KEYS) -> DataFrame:
@@ -384,149 +432,6 @@ def price_corrected_forecast(hw: DataFrame, daily: DataFrame, keys=KEYS) -> Data
     return out.select(*keys, DATE, "part", "passengers", "value", (F.col("value") * factor).alias("corrected"))
 
 
-def _ar_fit(y: np.ndarray, lags) -> np.ndarray | None:
-    m = max(lags)
-    if len(y) <= m + len(lags) + 2:
-        return None
-    X = np.column_stack([np.ones(len(y) - m)] + [y[m - L:len(y) - L] for L in lags])
-    beta, *_ = np.linalg.lstsq(X, y[m:], rcond=None)
-    return beta
-
-
-def _difference(y: np.ndarray, d: int, seasonal_d: int, s: int) -> np.ndarray:
-    z = y.copy()
-    for _ in range(seasonal_d):
-        z = z[s:] - z[:-s]
-    for _ in range(d):
-        z = np.diff(z)
-    return z
-
-
-def _integrate(history: np.ndarray, dz_future: np.ndarray, d: int, seasonal_d: int, s: int) -> np.ndarray:
-    """Undo the differencing of forecasts, step by step from the observed history."""
-    levels = [history.copy()]
-    z = history.copy()
-    for _ in range(seasonal_d):
-        z = z[s:] - z[:-s]
-        levels.append(z.copy())
-    for _ in range(d):
-        z = np.diff(z)
-        levels.append(z.copy())
-    out = dz_future
-    stages = [("s", s)] * seasonal_d + [("d", None)] * d
-    for i, (kind, lag) in enumerate(reversed(stages)):
-        base = list(levels[len(levels) - 2 - i])
-        restored = []
-        for v in out:
-            prev = base[-1] if kind == "d" else base[-lag]
-            nv = v + prev
-            base.append(nv)
-            restored.append(nv)
-        out = np.array(restored)
-    return out
-
-
-def sarima_forecast(daily: DataFrame, ar_lags=(1, 2, 3, 4, 5, 6, 7), d: int = 1, seasonal_d: int = 0, s: int = 7,
-                    horizon: int = DEFAULT_HORIZON, keys=KEYS) -> DataFrame:
-    """ARIMA by conditional least squares on the differenced series, with optional sparse lags
-    (e.g. 1-4, 6, 7, 22, 49) and seasonal differencing; fitted on the training split, forecast over
-    the test days (recursively) and ``horizon`` days beyond."""
-    base = series.with_split(daily.filter(F.col("passengers").isNotNull()), keys).select(
-        *keys, DATE, "split", F.col("passengers").cast("double").alias("y"))
-    lags = tuple(ar_lags)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(DATE)
-        train = pdf[pdf["split"] == "train"]["y"].to_numpy(float)
-        n_test = int((pdf["split"] == "test").sum())
-        z = _difference(train, d, seasonal_d, s)
-        beta = _ar_fit(z, lags)
-        steps = n_test + horizon
-        if beta is None:
-            return pd.DataFrame(columns=[*keys, DATE, "split", "passengers", "prediction"])
-        hist = list(z)
-        dz = []
-        for _ in range(steps):
-            v = beta[0] + sum(beta[i + 1] * hist[-L] for i, L in enumerate(lags))
-            hist.append(v)
-            dz.append(v)
-        fc = _integrate(train, np.array(dz), d, seasonal_d, s)
-        dates = pd.to_datetime(pdf[DATE])
-        test_dates = list(dates[pdf["split"] == "test"].dt.date)
-        fut = [x.date() for x in _future_dates(dates.iloc[-1], horizon)]
-        out = pd.DataFrame({
-            DATE: test_dates + fut,
-            "split": ["test"] * n_test + ["future"] * horizon,
-            "passengers": list(pdf[pdf["split"] == "test"]["y"]) + [np.nan] * horizon,
-            "prediction": fc,
-        })
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[[*keys, DATE, "split", "passengers", "prediction"]]
-
-    return base.groupBy(*keys).applyInPandas(fit, f"{_key_schema(keys)}, {DATE} date, {SCORED_SCHEMA}")
-
-
-def forecast_arma(u: np.ndarray, coef: np.ndarray, p: int, q: int, steps: int) -> np.ndarray:
-    """Forecasts of an ARMA(p, q) series; ``coef`` is the constant, the p lag weights and the q shock weights.
-
-    Past shocks are what the model left unexplained day by day; future ones are 0.
-    """
-    lags, shocks = coef[1 : 1 + p], coef[1 + p : 1 + p + q]
-    values, errors = [0.0] * p + list(u) + [0.0] * steps, [0.0] * (q + len(u) + steps)
-    for t in range(len(u) + steps):
-        expected = coef[0] + lags @ values[t : t + p][::-1] + shocks @ errors[t : t + q][::-1]
-        if t < len(u):
-            errors[t + q] = u[t] - expected if t >= p else 0.0
-        else:
-            values[t + p] = expected
-    return np.array(values[p + len(u) :])
-
-
-ARIMAX_EXOG_COLUMNS = ("adj_lag_364", "adj_lag_354", "services", "price_ratio")
-
-
-def arimax_forecast(daily: DataFrame, p: int = 7, q: int = 1, e: float = series.DEFAULT_ELASTICITY, keys=KEYS) -> DataFrame:
-    """Regression on the four exogenous inputs with ARMA(p, q) errors, forecast over the test days.
-
-    The target is price-adjusted demand; forecasts use the test days' known
-    exogenous values and are restored to actual prices.
-    """
-    exog = features.arimax_exogenous_features(daily, e, keys)
-    base = with_ratios(daily).select(*keys, DATE, "passengers", F.col("price_ratio").alias("_ratio"))
-    rows = evaluation.join_null_safe(exog, base, [*keys, DATE], "inner")
-    rows = rows.withColumn("adjusted", series.price_adjust(F.col("passengers"), F.col("_ratio"), e))
-    rows = rows.filter(F.col("adjusted").isNotNull() & F.col("adj_lag_364").isNotNull() & F.col("adj_lag_354").isNotNull()
-                       & F.col("price_ratio").isNotNull() & F.col("services").isNotNull())
-    rows = series.with_split(rows, keys)
-    cols = list(ARIMAX_EXOG_COLUMNS)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(DATE)
-        tr = pdf[pdf["split"] == "train"]
-        te = pdf[pdf["split"] == "test"]
-        if len(tr) < 3 * (p + q + len(cols)) or len(te) == 0:
-            return pd.DataFrame(columns=[*keys, DATE, "split", "passengers", "prediction"])
-        Xtr = np.column_stack([np.ones(len(tr)), tr[cols].to_numpy(float)])
-        beta, *_ = np.linalg.lstsq(Xtr, tr["adjusted"].to_numpy(float), rcond=None)
-        u = tr["adjusted"].to_numpy(float) - Xtr @ beta
-        res = diagnostics._arma_css(u, p, q)
-        Xte = np.column_stack([np.ones(len(te)), te[cols].to_numpy(float)])
-        err = np.zeros(len(te))
-        if res is not None:
-            err = forecast_arma(u, res[1], p, q, len(te))
-        pred_adj = Xte @ beta + err
-        ratio = te["_ratio"].to_numpy(float)
-        out = pd.DataFrame({DATE: te[DATE].to_numpy(), "split": "test",
-                            "passengers": te["passengers"].astype(float).to_numpy(),
-                            "prediction": pred_adj * np.power(ratio, e)})
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[[*keys, DATE, "split", "passengers", "prediction"]]
-
-    return rows.groupBy(*keys).applyInPandas(fit, f"{_key_schema(keys)}, {DATE} date, {SCORED_SCHEMA}")
-
-
 # --------------------------------------------------------------------------
 # Hierarchies and model comparison
 # --------------------------------------------------------------------------
@@ -590,41 +495,3 @@ def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_pres
         all_metrics = all_metrics.unionByName(r)
     w = Window.partitionBy(*keys).orderBy(F.col("r2").desc_nulls_last(), "feature_set", "preset")
     return all_metrics.withColumn("best", F.row_number().over(w) == 1)
-
-
-def future_calendar_rows(daily: DataFrame, horizon: int, keys=KEYS) -> DataFrame:
-    """The ``horizon`` days after each series' last day, as rows with NULL passengers."""
-    last = daily.groupBy(*keys).agg(F.max(DATE).alias("_last"))
-    fut = last.select(*keys, F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias(DATE))
-    return fut.withColumn("passengers", F.lit(None).cast("long"))
-
-
-def forecast_all_corridors(daily: DataFrame, store: str, horizon: int = DEFAULT_HORIZON, keys=KEYS) -> dict[str, DataFrame]:
-    """Fit the calendar regression for every series, store its coefficients, score the horizon.
-
-    Returns the published ``forecast`` and ``metrics`` tables (also written
-    below ``store``).
-    """
-    spark = daily.sparkSession
-    hist = daily.select(*keys, DATE, "passengers")
-    both = hist.unionByName(future_calendar_rows(hist, horizon, keys))
-    rows = calendar_rows(both, keys)
-    rows = rows.withColumn("split", F.when(F.col("passengers").isNull() & (F.col(DATE) > F.max(
-        F.when(F.col("passengers").isNotNull(), F.col(DATE))).over(Window.partitionBy(*keys))), F.lit("future"))
-        .otherwise(F.lit("train")))
-    coef = fit_linear_per_series(rows, CALENDAR_FEATURES, "passengers", keys)
-    coef.write.mode("overwrite").parquet(os.path.join(store, "models"))
-    stored = spark.read.parquet(os.path.join(store, "models"))
-    scored = score_linear(rows, stored, CALENDAR_FEATURES, keys)
-    forecast = scored.filter(F.col("split") == "future").select(
-        *keys, F.col(DATE).alias("date"), F.lit("calendar_ols").alias("model"), F.col("prediction").alias("value"))
-    forecast.write.mode("overwrite").parquet(os.path.join(store, "forecast"))
-    holdout = series.with_split(calendar_rows(hist, keys), keys)
-    hcoef = fit_linear_per_series(holdout, CALENDAR_FEATURES, "passengers", keys)
-    hscored = score_linear(holdout, hcoef, CALENDAR_FEATURES, keys).filter(F.col("split") == "test")
-    metrics = hscored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction"))).withColumn(
-        "model", F.lit("calendar_ols"))
-    metrics.write.mode("overwrite").parquet(os.path.join(store, "metrics"))
-    return {"forecast": spark.read.parquet(os.path.join(store, "forecast")),
-            "metrics": spark.read.parquet(os.path.join(store, "metrics"))}
-

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.operators import demand, diagnostics, evaluation, features, models, series
+from railcast.operators import demand, diagnostics, evaluation, features, forecasting, models, series
 from railcast.session import scratch_path, stored
 from railcast.sources.tables import RailTables
 
@@ -80,7 +75,12 @@ def feature_ranking(spark: SparkSession, path: str, model: str = "linear") -> Da
     return models.feature_ranking(coef).withColumn("model", F.lit("linear"))
 
 
-def feature_contributions(spark: SparkSession, path: str) -> DataFrame:
+def feature_contributions(spark: SparkSession, path: str, model: str = "linear") -> DataFrame:
+    """What each feature adds to each day's prediction by the linear model or, with ``model='boosted'``, by boosted trees."""
+    if model == "boosted":
+        rows = stored(models.tree_training_rows(_stored_daily(spark, path), spark), "tree-rows")
+        names = features.input_names(rows)
+        return models.tree_contributions(models.fit_tree_model(rows, models.boosted_trees("final"), names), rows, names)
     matrix, names, coef = _linear_fit(spark, path)
     return models.feature_contributions(matrix, coef, names)
 
@@ -95,24 +95,36 @@ def price_corrected_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sarima_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return models.sarima_forecast(_stored_daily(spark, path))
+    """Held-out and coming days by an ARIMA model with sparse lags and a weekly season."""
+    return _time_series_forecast(spark, path, "sarima")
 
 
 def arimax_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return models.arimax_forecast(_stored_daily(spark, path))
+    """Held-out and coming days by regression on lags, services and prices with ARIMA errors."""
+    return _time_series_forecast(spark, path, "arimax")
+
+
+def _time_series_forecast(spark: SparkSession, path: str, model: str) -> DataFrame:
+    daily = _stored_daily(spark, path)
+    last_day = daily.agg(F.max(series.DATE)).first()[0]
+    return forecasting.holdout_and_coming_days(daily, RailTables(spark, path).service_calendar, model, last_day)
+
+
+def _with_coming_days(spark: SparkSession, path: str) -> DataFrame:
+    return stored(models.coming_days(_stored_daily(spark, path), RailTables(spark, path).service_calendar), "coming-days")
 
 
 def random_forest_demand(spark: SparkSession, path: str) -> DataFrame:
-    return models.random_forest_demand(_stored_daily(spark, path), spark)
+    return models.random_forest_demand(_with_coming_days(spark, path), spark)
 
 
 def boosted_tree_demand(spark: SparkSession, path: str) -> DataFrame:
-    return models.boosted_tree_demand(_stored_daily(spark, path), spark, "final")
+    return models.boosted_tree_demand(_with_coming_days(spark, path), spark, "final")
 
 
 def hierarchical_forecast(spark: SparkSession, path: str) -> DataFrame:
     segments = demand.segment_daily_series(demand.daily_demand_full(RailTables(spark, path)))
-    return models.hierarchical_forecast(segments)
+    return models.hierarchical_forecast(stored(segments, "segments"))
 
 
 def model_comparison(spark: SparkSession, path: str) -> DataFrame:
@@ -120,23 +132,23 @@ def model_comparison(spark: SparkSession, path: str) -> DataFrame:
 
 
 def model_store_roundtrip(spark: SparkSession, path: str) -> DataFrame:
-    """Fit a pipeline on the tree features, store it with its feature list, reload and rescore."""
-    rows = models.tree_training_rows(_stored_daily(spark, path), spark).withColumn(
-        "label", F.col("passengers").cast("double"))
-    names = features.input_names(rows)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
-                                LinearRegression(labelCol="label", regParam=0.0)])
-    model = pipeline.fit(rows.filter(F.col("split") == "train"))
+    """Fit a pipeline on the daily series, store it with its inputs, reload it and score the daily rows again."""
+    daily = _stored_daily(spark, path)
+    pipeline, inputs = models.daily_pipeline()
+    model = pipeline.fit(series.with_split(daily).filter("split = 'train'").drop("split").filter("passengers is not null"))
     store = scratch_path(spark, "model-store")
-    models.save_model(model, store, names)
-    loaded, loaded_names = models.load_model(spark, store)
-    before = model.transform(rows).select(*series.KEYS, series.DATE, F.col("prediction").alias("prediction_before"))
-    after = loaded.transform(rows.select(*series.KEYS, series.DATE, *loaded_names)).select(
-        *series.KEYS, series.DATE, F.col("prediction").alias("prediction_after"))
-    joined = evaluation.join_null_safe(before, after, [*series.KEYS, series.DATE], "inner")
+    models.save_model(model, store, inputs)
+    loaded, _ = models.load_model(spark, store)
+    keys = [*series.KEYS, series.DATE]
+    before = model.transform(daily).select(*keys, F.col("prediction").alias("prediction_before"))
+    after = loaded.transform(daily).select(*keys, F.col("prediction").alias("prediction_after"))
+    joined = evaluation.join_null_safe(before, after, keys, "inner")
     return joined.withColumn("identical", F.col("prediction_before") == F.col("prediction_after"))
 
 
 def forecast_all_corridors(spark: SparkSession, path: str) -> DataFrame:
-    store = scratch_path(spark, "weekly-forecast")
-    return models.forecast_all_corridors(_stored_daily(spark, path), os.path.join(store, "published"))["forecast"]
+    """Weekly run: fit and store all models, publish every corridor's forecast by its best one, and the metrics."""
+    daily = _stored_daily(spark, path)
+    last_day = daily.agg(F.max(series.DATE)).first()[0]
+    folder = scratch_path(spark, "weekly-forecast")
+    return forecasting.publish_forecasts(daily, RailTables(spark, path).service_calendar, folder, last_day)["forecast"]

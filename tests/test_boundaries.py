@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions import tickets as ticket_fns
 from railcast.functions.calendar import UMM_AL_QURA_MONTH_STARTS, hijri_days, hijri_months
-from railcast.operators import diagnostics, evaluation, ingest, mart, models, series
+from railcast.operators import arima, diagnostics, evaluation, ingest, mart, models, series, smoothing
 from railcast.session import scratch_path, shared_dir
 from railcast.sources import reports, sinks
 
@@ -93,7 +93,7 @@ def test_seats_and_standard_value(spark):
         "class string, composition int, price_level string, standard_price double, discount double, "
         "base_price double, management_fee double, payment_fee double",
     )
-    out = df.select(mart._seats(F.col("composition")).alias("seats"), mart._standard_value().alias("v"),
+    out = df.select(mart.class_seats(F.col("composition")).alias("seats"), mart._standard_value().alias("v"),
                     F.coalesce(mart._standard_value(), mart._paid()).alias("no_level")).collect()
     assert [r.seats for r in out] == [608, 226, None]
     assert out[0].v is None and out[1].no_level == 11.5 and out[2].v == 16.5
@@ -222,7 +222,7 @@ def test_arma_order_prefers_true_order():
     y = np.zeros(1500)
     for i in range(2, 1500):
         y[i] = 0.5 * y[i - 1] - 0.3 * y[i - 2] + e[i]
-    grid = diagnostics.select_arma_order(y, 3, 1)
+    grid = [(p, q, *diagnostics.arma_bic(y, p, q, 3, 1)) for p in range(4) for q in range(2)]
     best = min(grid, key=lambda r: r[2])
     assert best[:2] == (2, 0)
     assert len({r[3] for r in grid}) == 1
@@ -254,21 +254,21 @@ def test_linear_fit_recovers_coefficients(spark):
     assert math.isclose(coef[("X", "a")], 2.0, abs_tol=1e-8) and math.isclose(coef[("X", "b")], -1.5, abs_tol=1e-8)
 
 
-def test_differencing_round_trip():
-    y = np.array([3.0, 5.0, 4.0, 8.0, 9.0, 7.0, 12.0, 15.0, 11.0, 14.0])
-    for d, sd in ((1, 0), (0, 1), (1, 1)):
-        full = y
-        hist, fut = full[:7], full[7:]
-        z_full = models._difference(full, d, sd, 3)
-        dz_future = z_full[len(z_full) - len(fut):]
-        assert np.allclose(models._integrate(hist, dz_future, d, sd, 3), fut)
+def test_differenced_forecasts_go_on_from_the_last_values():
+    """Without lags or shocks, what the differences remove goes on for ever: a line, a season, or both."""
+    t = np.arange(12)
+    season = np.array([5.0, -2.0, 1.0])[t % 3]
+    for d, sd, y in ((1, 0, np.full(12, 7.0)), (0, 1, season), (1, 1, 2.0 * t + season)):
+        past = arima.differencing(arima.Order(differences=d, seasonal_differences=sd, period=3))[:, 0]
+        fitted = {"past": past, "shocks": np.ones(1), "last_errors": y[:9][10 - len(past) :], "last_shocks": [], "drift": [0.0], "level": [0.0], "weights": []}
+        assert np.allclose(arima.forecast_arima(fitted, 3), y[9:])
 
 
 def test_holt_winters_tracks_a_seasonal_series():
     t = np.arange(3 * 30)
     y = 100 + 0.5 * t + 10 * np.sin(2 * np.pi * t / 30)
     for seasonal in ("add", "mul"):
-        _, fitted, fc, _params = models._best_holt_winters(y, 30, 10, seasonal)
+        fc = smoothing.forecast_smoothing(smoothing.fit_smoothing(y, 30, seasonal == "mul")[0], 10)
         future = 100 + 0.5 * np.arange(90, 100) + 10 * np.sin(2 * np.pi * np.arange(90, 100) / 30)
         assert np.max(np.abs(fc - future)) < 0.1 * y.mean()
     z = models.box_cox(y, 0.5)
@@ -346,9 +346,11 @@ def test_times_are_parsed_strictly_in_any_session_zone(spark):
 
 
 def test_arma_forecast_uses_the_last_shock():
-    u = np.array([1.0, 0.5, 2.0])
-    assert np.allclose(models.forecast_arma(u, np.array([0.0, 0.5]), 0, 1, 3), [1.0, 0.0, 0.0])
-    assert np.allclose(models.forecast_arma(u, np.array([1.0, 0.5]), 1, 0, 2), [2.0, 2.0])
+    plain = {"past": np.ones(1), "shocks": np.ones(1), "last_errors": [], "last_shocks": [], "drift": [0.0], "level": [0.0], "weights": []}
+    shock = plain | {"shocks": np.array([1.0, 0.5]), "last_shocks": [2.0]}
+    assert np.allclose(arima.forecast_arima(shock, 3), [1.0, 0.0, 0.0])
+    lag = plain | {"past": np.array([1.0, -0.5]), "last_errors": [2.0], "drift": [1.0]}
+    assert np.allclose(arima.forecast_arima(lag, 2), [2.0, 2.0])
 
 
 def test_tied_tickets_keep_one_row_each(spark):

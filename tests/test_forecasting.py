@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from railcast.operators import arima, forecasting, smoothing, trees
+from railcast.operators import arima, diagnostics, features, forecasting, models, smoothing, trees
 
 CUTOFF = dt.date(2024, 8, 1)
 MODELS = ("linear", "holt_winters", "arimax", "boosted_trees")
@@ -208,3 +208,62 @@ def test_stored_models_forecast_the_same(daily, spark, tmp_path):
     before = rows_of(forecasting.forecast_days(fitted, rows))
     assert rows_of(forecasting.forecast_days(spark.read.parquet(str(tmp_path / "models")), rows)) == before
     assert {r[2] for r in before} == set(forecasting.MODELS)
+
+
+def test_short_series_get_a_simpler_forecast(daily, calendar):
+    found = forecasting.holdout_and_coming_days(daily, calendar, "arimax", CUTOFF).collect()
+    assert {(r.corridor_name, r.model) for r in found if r.split == "future"} == {("A-B", "arimax"), (None, "arimax"), ("short", "holt_winters")}
+    assert sum(r.split == "future" for r in found) == 3 * 14 and all(r.prediction is not None for r in found)
+
+
+def test_published_forecasts_are_those_of_the_best_model(daily, calendar, tmp_path):
+    tables = forecasting.publish_forecasts(daily, calendar, str(tmp_path / "weekly"), CUTOFF)
+    best = {r.corridor_name: r.model for r in tables["metrics"].filter("chosen").collect()}
+    assert {(r.corridor_name, r.model) for r in tables["forecast"].collect()} == set(best.items())
+    assert tables["forecast"].count() == 3 * 14
+    assert tables["models"].filter("parameters is not null").select("model").distinct().count() == 4
+
+
+@pytest.fixture(scope="module")
+def tree_rows(daily, calendar, spark):
+    return models.tree_training_rows(models.coming_days(daily, calendar), spark).cache()
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_spark_trees_explained_and_carried_forward(tree_rows, kind):
+    regressor = models.boosted_trees("final").setMaxIter(5) if kind == "boosted" else models.RandomForestRegressor(labelCol="label", numTrees=4, maxDepth=4, seed=1)
+    names = features.input_names(tree_rows)
+    model = models.fit_tree_model(tree_rows, regressor, names)
+    known = tree_rows.filter("split != 'future'")
+    predicted = {(r.corridor_name, r.train_departure_date_short): r.prediction for r in model.transform(known).collect()}
+    explained = {}
+    for r in models.tree_contributions(model, known, names).collect():
+        explained.setdefault((r.corridor_name, r.train_departure_date_short), []).append(r)
+    assert set(explained) == set(predicted)
+    for day, rows in explained.items():
+        assert len(rows) == len(names) + 1
+        assert math.isclose(rows[0].expected + sum(r.contribution for r in rows), predicted[day], rel_tol=1e-9)
+    ahead = models.forecast_with_trees(model, tree_rows, names).collect()
+    assert len(ahead) == 4 * 14 and all(r.passengers is None and r.prediction > 0 for r in ahead)
+    steady = [r.prediction for r in ahead if r.corridor_name == "A-B"]
+    assert 140 < min(steady) and max(steady) < 260
+
+
+def test_order_search_flags_one_order_per_series(daily):
+    found = diagnostics.arima_order_selection(daily, max_p=2, max_q=1).collect()
+    for corridor in ("A-B", None):
+        mine = [r for r in found if r.corridor_name == corridor]
+        assert len(mine) == 6 and len({r.n_obs for r in mine}) == 1
+        assert [r.bic for r in mine if r.selected] == [min(r.bic for r in mine)]
+
+
+def test_stored_pipeline_takes_daily_rows(daily, spark, tmp_path):
+    pipeline, inputs = models.daily_pipeline()
+    model = pipeline.fit(daily.filter("passengers is not null"))
+    models.save_model(model, str(tmp_path / "store"), inputs)
+    loaded, names = models.load_model(spark, str(tmp_path / "store"))
+    assert names == inputs
+    found = loaded.transform(daily).filter("corridor_name = 'A-B'")
+    assert rows_of(found) == rows_of(model.transform(daily).filter("corridor_name = 'A-B'"))
+    one = found.first()
+    assert math.isclose(one.prediction, one.at_standard_prices * one.price_ratio**-0.7661)
