@@ -31,7 +31,7 @@ def url_path(url: Column) -> Column:
 
 def _tokens(rule: str) -> list[str]:
     """Tokens that every URL fitting the rule has in full; the end of an open path prefix is not one."""
-    closed = rule if re.search(_TOKEN_GAP + "$", rule) else re.sub(r"[^./?=&_%:@~+,;-]+$", "", rule)
+    closed = rule if "/" not in rule or re.search(_TOKEN_GAP + "$", rule) else re.sub(r"[^./?=&_%:@~+,;-]+$", "", rule)
     return [token for token in re.split(_TOKEN_GAP, closed) if token]
 
 
@@ -40,7 +40,7 @@ def _rule_table(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
         F.struct(
             F.lit(rule).alias("rule"),
             F.lit(verdict).alias("rule_verdict"),
-            F.lit(r"(?s)^(?:[^/]*\.)?" + re.sub(r"([^\w/])", r"\\\1", rule)).alias("pattern"),
+            F.lit(r"(?s)^(?:[^/]*\.)?" + re.sub(r"([^\w/])", r"\\\1", rule) + ("" if "/" in rule else "(?:/|$)")).alias("pattern"),
             F.lit(token).alias("token"),
         )
         for rule, verdict in rules.items()
@@ -59,7 +59,8 @@ def judge_urls(
     """The longest rule that fits each URL, and its verdict.
 
     ``rules`` maps ``host/path`` strings to verdicts.  A rule fits its host and
-    all subdomains where the URL's path starts with the rule's.  One row per
+    all subdomains where the URL's path starts with the rule's; a rule without a
+    path, such as ``localhost``, fits the whole host.  One row per
     input row: ``page_id``, ``host``, ``path``, ``rule`` (null where none fits)
     and ``verdict`` (``default`` where none fits).  A null URL, or one without
     ``://``, has an empty host and path and fits no rule.  Null and repeated ids

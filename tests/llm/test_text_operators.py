@@ -71,6 +71,13 @@ def test_packing_of_skewed_lengths_needs_the_fewest_sequences():
     assert sum(times for times, _ in plan) <= 11_000 * 1.002 + 1  # 2560 + 1400 and 8 * 512
 
 
+def test_url_rules_of_whole_hosts(spark):
+    urls = ["http://localhost", "http://localhost/a", "http://a.localhost/", "http://localhosts/", "http://my.example.com?x", "http://example.community/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.rule for r in url_rules.judge_urls(pages, {"localhost": "block", "example.com": "block"}).collect()}
+    assert found == {0: "localhost", 1: "localhost", 2: "localhost", 3: None, 4: "example.com", 5: None}
+
+
 def test_url_rules(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     urls = {
