@@ -91,7 +91,7 @@ def take_written() -> list[str]:
 
 
 def discard(spark: SparkSession, paths: list[str]) -> None:
-    """Delete folders that ``take_written`` returned, once nothing reads them any more."""
+    """Delete folders that this run has written below the shared folder, once nothing reads them any more."""
     for path in paths:
         folder, files = _in_storage(spark, path)
         files.delete(folder, True)
