@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +179,27 @@ def test_grades_of_unseen_texts(spark):
     assert quality.grade_documents(frame(spark, {}), model).count() == 8
     assert quality.learn_quality(texts, ratings.limit(0)) is None
     assert all(r.kept for r in quality.grade_documents(frame(spark, {}), None).collect())
+
+
+def test_grades_follow_stems_with_changing_endings(spark):
+    pick = random.Random(8)  # every bad text holds the stem with another ending, so no whole word repeats
+    rows = []
+    for i in range(800):
+        text = words(i + 3000, 80)
+        if i % 4 == 0:
+            text[pick.randrange(80)] = f"Grumbl{pick.randrange(10**6):x}."
+        rows.append((i, " ".join(text), int(i % 4 > 0)))
+    rated = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = quality.learn_quality(rated.filter("doc_id < 600"), rated)
+    found = quality.grade_documents(rated.filter("doc_id >= 600"), model).collect()
+    assert len(found) == 200 and all(r.kept == (r.doc_id % 4 > 0) for r in found)
+
+
+def test_features_match_a_plain_count():
+    texts = ["Idea ideas, ideal IDEA", None, "", "Straße " + "x " * 300]
+    got = [slots[a:b] for slots, bounds in quality.features(pa.array(texts)) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert [len(row) for row in got[1:3]] == [0, 0]
+    # idea, ideas, the comma, ideal and the stem "idea" of two of them, all frequent in so short a text
+    assert len(got[0]) == 2 * 5
+    # one word and its stems of 4 to 6 bytes, once in 301 words; the other word is frequent
+    assert len(got[3]) == 1 + 3 + 2
