@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railcast.llm.frames import texts
 from railcast.llm.lookup import HashLookup
-from railcast.llm.words import run_hashes, word_batches
+from railcast.llm.words import mix, rolling_hashes, run_hashes, word_batches
 
 ITEM_BYTES_AT_ONCE = 16 << 20
 
@@ -27,7 +27,7 @@ class ItemIndex:
 
     def __init__(self, ids: list, column: pa.Array, seed: int):
         self.seed, self.ids, self.sizes = seed, ids, np.zeros(len(ids), np.int64)
-        hashes, items, places = [], [], []
+        hashes, items, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for batch in word_batches(column, fold_case=True):
             for i in range(len(batch.bounds) - 1):
                 words = batch.hashes[batch.bounds[i] : batch.bounds[i + 1]]
@@ -36,59 +36,92 @@ class ItemIndex:
                 hashes.append(runs)
                 items.append(np.full(len(runs), batch.first + i))
                 places.append(np.arange(len(runs)))
-        hashes = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-        order = np.argsort(hashes, kind="stable")
-        self.items = np.concatenate([*items, np.zeros(0, np.int64)])[order].astype(np.int64)
-        self.places = np.concatenate([*places, np.zeros(0, np.int64)])[order].astype(np.int64)
-        distinct, self.starts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        distinct, self.numbers, self.counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(self.numbers, kind="stable")
+        self.items, self.places = np.concatenate(items)[order], np.concatenate(places)[order]
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.ends_of_items = np.cumsum(np.maximum(self.sizes - seed + 1, 0))  # in ``numbers``, the seeds in reading order
         self.lookup = HashLookup(distinct)
 
     def leaks(self, found: np.ndarray, share: float) -> list[tuple]:
         """Items of which at least ``share`` is tiled; ``found`` has the seed number of each run of the text, or -1."""
-        at = np.flatnonzero(found >= 0)
-        seeds = found[at]
+        seeds = np.unique(found[found >= 0])  # each once, however often the text repeats it
         times = self.counts[seeds]
         entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(self.starts[seeds], times)
         leaks = []
-        items, order = self.items[entry], np.argsort(self.items[entry], kind="stable")
-        cuts = np.flatnonzero(np.r_[True, np.diff(items[order]) != 0, True]) if len(items) else [0]
-        places, origin = self.places[entry], np.repeat(at, times)
+        order = np.argsort(self.items[entry], kind="stable")
+        items, places = self.items[entry][order], self.places[entry][order]
+        cuts = np.flatnonzero(np.r_[True, np.diff(items) != 0, True]) if len(items) else [0]
         for a, b in zip(cuts[:-1], cuts[1:]):
-            part = order[a:b]
-            item, size = int(items[part[0]]), int(self.sizes[items[part[0]]])
+            item, size = int(items[a]), int(self.sizes[items[a]])
             touched = np.zeros(size + 1, np.int64)  # no tiling can cover more than the seeds touch
-            distinct = np.unique(places[part])
-            touched[distinct] += 1
-            touched[distinct + self.seed] -= 1
+            touched[places[a:b]] += 1
+            touched[places[a:b] + self.seed] -= 1
             if (np.cumsum(touched[:-1]) > 0).sum() >= share * size:
-                matched = tile(origin[part], places[part], size, self.seed)
+                end = int(self.ends_of_items[item])
+                matched = tile(found, self.numbers[end - (size - self.seed + 1) : end], self.seed)
                 if matched >= share * size:
                     leaks.append((self.ids[item], matched, size))
         return leaks
 
 
-def tile(in_text: np.ndarray, in_item: np.ndarray, item_size: int, seed: int) -> int:
-    """Words of the item covered by greedy tiling, given the places of all shared runs of ``seed`` words."""
-    marked_item = np.zeros(item_size, bool)
-    base = int(in_text.min())
-    marked_text = np.zeros(int(in_text.max()) - base + seed, bool)
-    in_text = in_text - base
-    order = np.lexsort((in_text, in_text - in_item))
-    x, y = in_text[order], in_item[order]
-    while len(x):
-        # neighbouring seeds on one diagonal form one common run
-        head = np.r_[True, (np.diff(x) != 1) | (np.diff(y) != 1)]
-        starts = np.flatnonzero(head)
-        lengths = np.diff(np.r_[starts, len(x)]) + seed - 1
-        longest = lengths.max()
-        for i in starts[lengths == longest].tolist():
-            a, b = int(x[i]), int(y[i])
-            if not (marked_text[a : a + longest].any() or marked_item[b : b + longest].any()):
-                marked_text[a : a + longest] = True
-                marked_item[b : b + longest] = True
-        text_sum, item_sum = (np.r_[0, np.cumsum(m)] for m in (marked_text, marked_item))
-        free = (text_sum[x + seed] == text_sum[x]) & (item_sum[y + seed] == item_sum[y])
-        x, y = x[free], y[free]
+def _free_runs(seeds: np.ndarray, places: np.ndarray, marked: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of all runs of ``length`` words that are seeds throughout and hold no marked word."""
+    count = length - seed + 1
+    if len(seeds) < count:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    at = places[: len(places) - count + 1]
+    sums = np.r_[0, np.cumsum(marked)]
+    free = (places[count - 1 :] - at == count - 1) & (sums[at + length] == sums[at])
+    return rolling_hashes(seeds, count)[free], at[free]
+
+
+def tile(in_text: np.ndarray, in_item: np.ndarray, seed: int) -> int:
+    """Words of the item covered by greedy tiling, given the seed numbers of both in reading order.
+
+    Karp-Rabin hashes of runs find the greatest length at which both still share
+    an unmarked run; all such runs are marked, from the left, before shorter ones
+    are looked for.  Memory grows with the sum of both lengths, also where one
+    word is repeated throughout.
+    """
+    places = np.flatnonzero(np.isin(in_text, in_item))
+    text, item = mix(in_text[places].astype(np.uint64)), mix(in_item.astype(np.uint64))
+    item_places = np.arange(len(item))
+    marked_text, marked_item = np.zeros(len(in_text) + seed - 1, bool), np.zeros(len(item) + seed - 1, bool)
+
+    def shared(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        wanted, at = _free_runs(item, item_places, marked_item, length, seed)
+        there, places_there = _free_runs(text, places, marked_text, length, seed)
+        both = np.isin(there, wanted)
+        return wanted, at, there[both], places_there[both]
+
+    most = len(marked_item)
+    while most >= seed:
+        least, above = seed - 1, most + 1  # a shared run of some length holds shorter ones
+        while above - least > 1:
+            middle = (least + above) // 2
+            if len(shared(middle)[2]):
+                least = middle
+            else:
+                above = middle
+        if least < seed:
+            break
+        wanted, at, there, places_there = shared(least)
+        order = np.argsort(there, kind="stable")
+        there, places_there = there[order], places_there[order]
+        begin, end = np.searchsorted(there, wanted), np.searchsorted(there, wanted, "right")
+        following = {}  # where to go on among the text's runs of equal hash
+        for place, first, last in zip(at.tolist(), begin.tolist(), end.tolist()):
+            if first == last or marked_item[place] or marked_item[place + least - 1]:
+                continue
+            nth = following.get(first, first)
+            while nth < last and (marked_text[places_there[nth]] or marked_text[places_there[nth] + least - 1]):
+                nth += 1
+            if nth < last:
+                marked_text[places_there[nth] : places_there[nth] + least] = True
+                marked_item[place : place + least] = True
+            following[first] = nth
+        most = least - 1
     return int(marked_item.sum())
 
 

@@ -149,6 +149,14 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def rolling_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Like ``run_hashes``, with other values, in a time that doesn't grow with ``length``."""
+    _grow_powers(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers[: len(hashes)], out=total[1:])
+    return mix((total[length:] - total[:-length]) * _inverses[: len(hashes) - length + 1])
+
+
 def row_of(bounds: np.ndarray) -> np.ndarray:
     """Row number of every entry of a flat array with these row bounds."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

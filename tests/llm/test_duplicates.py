@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from railcast.llm import decontamination, near_duplicates, repeats
@@ -93,12 +94,33 @@ def test_reordered_and_partial_benchmark_items(spark):
     }
 
 
-def test_tiling_marks_each_word_once():
-    # a text that has the item's first ten words twice covers them once
-    places = list(range(6)) * 2
-    import numpy as np
-
-    assert decontamination.tile(np.array([*range(6), *range(20, 26)]), np.array(places), 20, 5) == 10
+def tiled_by_hand(text: list, item: list, seed: int) -> int:
+    """Greedy tiling that compares the words at all places, for each length from the longest on."""
+    text_marks, item_marks = set(), set()
+    for length in range(len(item), seed - 1, -1):
+        for b, a in itertools.product(range(len(item) - length + 1), range(len(text) - length + 1)):
+            spans = set(range(a, a + length)), set(range(b, b + length))
+            if text[a : a + length] == item[b : b + length] and not (spans[0] & text_marks or spans[1] & item_marks):
+                text_marks |= spans[0]
+                item_marks |= spans[1]
+    return len(item_marks)
+
+
+def test_tiling_matches_plain_comparison():
+    pick, seed = random.Random(12), 2
+    for _ in range(300):
+        letters = pick.choice(["a", "ab", "abcd"])
+        text, item = ([pick.choice(letters) for _ in range(pick.randrange(2, 25))] for _ in range(2))
+        numbers = {}
+        seeds = [np.array([numbers.setdefault(run, len(numbers)) for run in zip(x, x[1:])]) for x in (text, item)]
+        assert decontamination.tile(*seeds, seed) == tiled_by_hand(text, item, seed), (text, item)
+
+
+def test_one_word_repeated_throughout(spark):
+    # made up for the test: all 200 million pairs of places match
+    docs = spark.createDataFrame([(1, "la " * 200_000), (2, "la " * 500)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(7, "la " * 1000)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.matched_words) for r in found] == [(1, 7, 1000)]
 
 
 def test_empty_tables(spark):
