@@ -26,8 +26,6 @@ from railcast.llm.lookup import HashLookup
 from railcast.llm.words import word_batches
 from railcast.session import stored
 
-PRICED_LENGTHS = 40
-RATE = 0.5
 COLUMNS = 50
 ROUNDS = 1000  # an end for the case that rounding errors keep the program from converging
 SMOOTHING = 0.8
@@ -123,33 +121,27 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, limit: int, end_id: int)
     return docs.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def _best_combination(lengths: np.ndarray, most: np.ndarray, weights: np.ndarray, room: int) -> Counter:
-    """Knapsack dynamic program: the combination that fits into ``room`` with the largest weighted length."""
-    items = []
-    for length, count in zip(lengths.tolist(), most.tolist()):
-        times = 1
+def _fullest(lengths: list[int], left: np.ndarray, room: int) -> Counter:
+    """The combination of texts left that fills ``room`` best, of long texts where possible; ``lengths`` descend.
+
+    A knapsack dynamic program over sets of reachable sums, each kept as the bits of one number.
+    """
+    steps, reached, within = [], 1, (1 << room + 1) - 1
+    for length in lengths:
+        count, times = int(left[length]), 1
         while count > 0 and length * times <= room:  # counts in powers of two
             take = min(times, count)
-            items.append((length, take))
+            steps.append((length, take, reached))
+            reached |= reached << length * take & within
             count -= take
             times *= 2
-    weight = dict(zip(lengths.tolist(), weights.tolist()))
-    value = np.zeros(room + 1)
-    taken = np.zeros((len(items), room + 1), bool)
-    for i, (length, times) in enumerate(items):
-        size = length * times
-        if size > room:
-            continue
-        with_item = value[: room + 1 - size] + size * weight[length]
-        better = with_item > value[size:]
-        taken[i, size:] = better
-        value[size:] = np.where(better, with_item, value[size:])
-    chosen, left = Counter(), room
-    for i in range(len(items) - 1, -1, -1):
-        if taken[i, left]:
-            length, times = items[i]
-            chosen[length] += times
-            left -= length * times
+        if reached >> room:
+            break
+    chosen, total = Counter(), reached.bit_length() - 1
+    for length, take, before in reversed(steps):
+        if not before >> total & 1:
+            chosen[length] += take
+            total -= length * take
     return chosen
 
 
@@ -158,28 +150,18 @@ def _pack_rest(histogram: dict[int, int], limit: int) -> list[tuple[int, dict[in
     left = np.zeros(limit + 1, np.int64)
     for length, count in histogram.items():
         left[length] = count
-    demand = np.maximum(left, 1)
-    covered = np.zeros(limit + 1)
     plan = []
     while left.any():
-        open_lengths = np.flatnonzero(left)
-        longest = int(open_lengths[-1])
-        room = limit - longest
+        lengths = np.flatnonzero(left)[::-1]
+        longest = int(lengths[0])
         left[longest] -= 1
-        fitting = open_lengths[(open_lengths <= room) & (left[open_lengths] > 0)]
-        combination = Counter()
-        if len(fitting):
-            weights = np.exp(-RATE * covered[fitting])
-            if len(fitting) > PRICED_LENGTHS:  # price the least covered lengths
-                pick = np.argsort(-weights * (1 + 0.1 * fitting / limit), kind="stable")[:PRICED_LENGTHS]
-                fitting, weights = fitting[pick], weights[pick]
-            combination = _best_combination(fitting, left[fitting], 1 + 0.01 * weights, room)
+        room = limit - longest
+        combination = _fullest(lengths[lengths <= room].tolist(), left, room)
         left[longest] += 1
         combination[longest] += 1
-        times = max(1, min(int(left[length]) // count for length, count in combination.items()))
+        times = min(int(left[length]) // count for length, count in combination.items())
         for length, count in combination.items():
             left[length] -= times * count
-            covered[length] += times * count / demand[length]
         plan.append((times, dict(combination)))
     return plan
 

@@ -61,6 +61,13 @@ def test_packing_places_every_token_once(spark):
     assert found["sequence_id"].nunique() <= 1.02 * found["length"].sum() / 256 + 1
 
 
+def test_packing_of_many_lengths_wastes_nothing():
+    pick = random.Random(3)
+    histogram = Counter(min(4096, int(pick.lognormvariate(6, 1.2)) + 1) for _ in range(6000))
+    plan = packing.plan_sequences(histogram, 4096)
+    assert sum(times for times, _ in plan) == -(-sum(length * count for length, count in histogram.items()) // 4096)
+
+
 def test_packing_of_skewed_lengths_needs_the_fewest_sequences():
     histogram = {2560: 8000, 1400: 8000, 512: 24000}
     plan = packing.plan_sequences(histogram, 4096)
