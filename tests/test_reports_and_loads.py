@@ -6,8 +6,10 @@ import pytest
 
 from railcast.operators import demand, evaluation, features, ingest, series
 from railcast.plans import ingest_jobs, jobs, loads, stream_jobs
+from railcast.session import scratch_path
 from railcast.streaming import revenue, snapshots
 from railcast.sources import reports
+from railcast.sources.tables import RailTables, table_path
 from tests.compare import assert_same_rows, sql_rows
 
 CASES = [
@@ -76,6 +78,14 @@ def test_ingest_and_streams_match_reference_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(df, sql_rows(duck, sql, df.columns), rel=1e-6)
 
 
+def test_snapshot_stream_reads_a_table_of_several_files(spark, small_dir):
+    rows = RailTables(spark, small_dir).occupancy_snapshots
+    folder = scratch_path(spark, "tables-of-parts")
+    rows.repartition(3).write.parquet(table_path(folder, "occupancy_snapshots"))
+    found = stream_jobs.occupancy_snapshot_stream(spark, folder).collect()
+    assert found and sorted(found) == sorted(snapshots.latest_quota_updates(rows).collect())
+
+
 def test_sequence_features_match_reference_sql(spark, duck, sf_dir):
     df = jobs.sequence_features(spark, sf_dir)
     assert_same_rows(df, sql_rows(duck, features.SEQUENCE_FEATURES_SQL, df.columns), rel=1e-6)
