@@ -6,7 +6,7 @@ import pytest
 
 from railcast.operators import demand, evaluation, features, ingest, series
 from railcast.plans import ingest_jobs, jobs, loads, stream_jobs
-from railcast.session import scratch_path
+from railcast.session import scratch_path, stored
 from railcast.streaming import revenue, snapshots
 from railcast.sources import reports
 from railcast.sources.tables import RailTables, table_path
@@ -86,6 +86,17 @@ def test_snapshot_stream_reads_a_table_of_several_files(spark, small_dir):
     assert found and sorted(found) == sorted(snapshots.latest_quota_updates(rows).collect())
 
 
+def test_revenue_stream_reads_a_table_of_several_files(spark, small_dir):
+    t = RailTables(spark, small_dir)
+    folder = scratch_path(spark, "tables-of-parts")
+    once = stored(t.tickets.dropDuplicates(["ticket_number"]), "tickets-once")
+    once.repartition(3).write.parquet(table_path(folder, "tickets"))
+    for name in ("timetable", "corridor_ods"):
+        t.get(name).write.parquet(table_path(folder, name))
+    found = stream_jobs.ticket_revenue_stream(spark, folder).collect()
+    assert found and sorted(found) == sorted(revenue.revenue_updates(once, t.timetable, t.corridor_ods).collect())
+
+
 def test_sequence_features_match_reference_sql(spark, duck, sf_dir):
     df = jobs.sequence_features(spark, sf_dir)
     assert_same_rows(df, sql_rows(duck, features.SEQUENCE_FEATURES_SQL, df.columns), rel=1e-6)
