@@ -17,10 +17,13 @@ so the evaluation operators apply to all of them alike.
 from __future__ import annotations
 
 import json
+import math
 import os
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -44,6 +47,7 @@ BOOSTING_PRESETS = {
     "final": {"maxIter": 100, "stepSize": 0.1, "maxDepth": 2, "minInstancesPerNode": 10},
 }
 FOREST_PARAMS = {"numTrees": 200, "maxDepth": 10, "seed": 42}
+BOOSTING_ROWS_PER_TASK = 20_000
 HOLT_WINTERS_PERIOD = 357
 DEFAULT_HORIZON = 14
 
@@ -295,6 +299,18 @@ def _boosted_scores(rows: DataFrame, preset: str, keys=KEYS) -> DataFrame:
     return _scored(model.transform(rows), keys).withColumn("preset", F.lit(preset))
 
 
+def _boosted_scores_by_preset(rows: DataFrame, presets, keys=KEYS) -> list[DataFrame]:
+    """Scores of ``rows``, which should be stored, under each preset.
+
+    Boosting runs thousands of short jobs one after the other, so each gets no more
+    tasks than its rows are worth, and the presets are fitted at the same time.
+    """
+    rows = rows.coalesce(max(1, math.ceil(rows.count() / BOOSTING_ROWS_PER_TASK)))
+    fits = [inheritable_thread_target(rows.sparkSession)(lambda preset=preset: _boosted_scores(rows, preset, keys)) for preset in presets]
+    with ThreadPool(len(fits)) as pool:
+        return pool.map(lambda fit: fit(), fits)
+
+
 def boosted_tree_demand(daily: DataFrame, spark: SparkSession, preset: str = "final", keys=KEYS) -> DataFrame:
     return _tree_scores(tree_training_rows(daily, spark, keys), boosted_trees(preset), keys).withColumn("preset", F.lit(preset))
 
@@ -484,10 +500,11 @@ def model_comparison(daily: DataFrame, spark: SparkSession, keys=KEYS, tree_pres
             m = scored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
             results.append(m.select(*keys, F.lit(set_name).alias("feature_set"), F.lit(preset).alias("preset"),
                                     "mae", "rmse", "r2"))
-    tree_rows = stored(tree_training_rows(daily, spark, keys), "tree-rows") if tree_presets else None
-    for preset in tree_presets:
-        scored = _boosted_scores(tree_rows, preset, keys).filter(F.col("split") == "test")
-        m = scored.groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
+    by_preset = []
+    if tree_presets:
+        by_preset = _boosted_scores_by_preset(stored(tree_training_rows(daily, spark, keys), "tree-rows"), tree_presets, keys)
+    for preset, scored in zip(tree_presets, by_preset):
+        m = scored.filter(F.col("split") == "test").groupBy(*keys).agg(*evaluation.error_metrics(F.col("passengers"), F.col("prediction")))
         results.append(m.select(*keys, F.lit("tree").alias("feature_set"), F.lit(preset).alias("preset"),
                                 "mae", "rmse", "r2"))
     all_metrics = results[0]

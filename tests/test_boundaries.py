@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import threading
 import uuid
 
 import numpy as np
@@ -287,6 +288,18 @@ def test_comparison_has_every_boosting_preset(spark, sf_dir, monkeypatch):
     assert sum(r.best for r in rows) == len(corridors)
 
 
+def test_boosting_presets_are_fitted_together_on_few_parts(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+
+    def scores(rows, preset, keys):
+        together.wait()  # breaks unless all three are under way
+        return preset, rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(models, "_boosted_scores", scores)
+    found = models._boosted_scores_by_preset(spark.range(100).repartition(8), ("fast", "slow", "final"))
+    assert found == [("fast", 1), ("slow", 1), ("final", 1)]
+
+
 def test_refresh_is_idempotent(spark, small_dir):
     from railcast.plans.refresh import refresh
     from railcast.sources.tables import RailTables
